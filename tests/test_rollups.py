@@ -1,0 +1,13 @@
+from placelens.plans import jobs
+from placelens.plans.sql import reference_sql
+from tests.conftest import assert_matches_sql
+
+
+def test_monthly_rating_sentiment_matches_sql(spark, sf001):
+    df = jobs.monthly_rating_sentiment(spark, sf001)
+    assert_matches_sql(df, reference_sql("monthly_rating_sentiment"), sf001)
+
+
+def test_monthly_rating_sentiment_odd_rows(spark, odd):
+    df = jobs.monthly_rating_sentiment(spark, odd)
+    assert_matches_sql(df, reference_sql("monthly_rating_sentiment"), odd)
