@@ -30,9 +30,11 @@ def build_session(master: str = "local[*]", app_name: str = "placelens",
     """Create (or get) a session with the settings the jobs assume: UTC, AQE
     with skew-join splitting, dynamic partition overwrite, and no web UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", extra.pop("driver_memory", "8g"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():

@@ -46,7 +46,12 @@ def review_rows(reviews: DataFrame) -> DataFrame:
     """Keyed, deduplicated reviews in table shape, before scoring:
     ``review_id, business_id, customer_id, time, rating, text,
     has_response, response_latency_hrs``."""
-    d = dedupe_reviews(keyed_reviews(reviews))
+    return shape_reviews(dedupe_reviews(keyed_reviews(reviews)))
+
+
+def shape_reviews(d: DataFrame) -> DataFrame:
+    """Deduplicated raw rows (with ``review_id`` and ``text_clean``) in
+    table shape."""
     return d.select(
         "review_id",
         F.col("gmap_id").alias("business_id"),

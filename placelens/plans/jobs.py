@@ -4,41 +4,197 @@ Each function takes a session and the folder holding the raw tables
 (``places``, ``reviews``, ``feed_lines``, ``category_map``, ``zip_codes``,
 ``lexicon``, ``group_seeds``, ``sentiment_cases`` as Parquet) and returns a
 DataFrame.  Jobs that write tables put them under the session's checkpoint
-folder (see ``placelens.config``).  Single-business views run for the
-business with the most reviews; list lookups run for every known key.
+folder (see ``placelens.config``).  Views of one business run for the
+business with the most reviews; lookups by a list of ids run for every key
+seen in the feeds, unknown ones included.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.config import source_key, work_dir
+from placelens.operators import places as P
+from placelens.operators import profiling as PR
+from placelens.operators import quality as Q
 from placelens.operators import reviews as R
 from placelens.operators import rollups as U
-from placelens.operators.sentiment import RatingScorer, score_reviews
-from placelens.plans.layers import Layers
+from placelens.operators import search as S
+from placelens.operators import taxonomy as TX
+from placelens.operators import textmodel as TM
+from placelens.operators import sentiment as SE
+from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate_labels,
+                                           lexicon_scores, score_reviews)
+from placelens.plans import gold as G
+from placelens.plans import upsert as UP
+from placelens.plans.layers import Layers, most_reviewed_business
+from placelens.sources import feeds as FD
+from placelens.sources import landing as LD
+from placelens.sources.mapping import read_mapping, write_mapping_document
+from placelens.sources.tables import read_table
 
+# Parameters of the sample calls of parameterised views.
+SAMPLE_FIELD = "food_dining"
+SAMPLE_MIN_RATING = 3
+SAMPLE_CATEGORY_TEXT = "shop"
+SAMPLE_NAME_QUERY = "shop"
+SAMPLE_TAGS = ["Takeout"]
+SAMPLE_LANDING_BYTES = 256 * 1024
 
-# --- reviews and rollups ---------------------------------------------------
 
-def monthly_rating_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sentiment per business scored from star ratings alone."""
-    layers = Layers(spark, data_dir, scorer=RatingScorer())
-    rows = R.review_rows(layers.reviews)
-    scored = score_reviews(rows.withColumn("text", F.lit("")), RatingScorer())
-    return U.monthly_stats(scored)
+def _out(spark: SparkSession, data_dir: str, job: str) -> str:
+    return work_dir(spark, source_key(data_dir), job)
+
+
+def _all_ids(layers: Layers) -> DataFrame:
+    """Every place key seen in either feed."""
+    p = layers.places.select("gmap_id")
+    r = layers.reviews.select("gmap_id")
+    return p.unionByName(r).where(F.col("gmap_id").isNotNull()).distinct() \
+        .select(F.col("gmap_id").alias("business_id"))
+
+
+# --- silver and gold builds ---------------------------------------------------
+
+def silver_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver business and category tables; return business."""
+    layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, "silver_places")
+    from placelens.sources.tables import write_table
+    write_table(layers.business, os.path.join(out, "business"), sort_within=["business_id"])
+    write_table(layers.category, os.path.join(out, "category"))
+    return read_table(spark, os.path.join(out, "business"))
+
+
+def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver review and customer tables; return review."""
+    layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, "silver_reviews")
+    G.write_silver_review(layers.review, os.path.join(out, "review"))
+    from placelens.sources.tables import write_table
+    write_table(layers.customer, os.path.join(out, "customer"))
+    return G.read_silver_review(spark, os.path.join(out, "review"))
+
+
+def _publish(spark: SparkSession, data_dir: str, job: str) -> dict:
+    layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, job)
+    silver = G.write_silver(layers.places, layers.reviews, layers.raw("zip_codes"),
+                            layers.raw("category_map"), layers.scorer, out)
+    return G.publish_gold(spark, silver, out)
+
+
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write all gold tables; return the gold review table."""
+    paths = _publish(spark, data_dir, "publish_gold")
+    return read_table(spark, paths["review"]).select(
+        "review_id", "business_id", "customer_id", "time", "rating", "text", "sentiment_score",
+        "sentiment_label", "has_response", "response_latency_hrs", "date", "month", "year")
+
+
+def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run; row counts of the seven gold tables."""
+    layers = Layers(spark, data_dir)
+    return G.run_etl(spark, layers.places, layers.reviews, layers.raw("zip_codes"),
+                     layers.raw("category_map"), layers.scorer, _out(spark, data_dir, "etl_run"))
+
+
+def remove_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold, then remove every place key seen in the feeds: keys
+    with reviews are blocked, keys without a place absent, the rest removed."""
+    paths = _publish(spark, data_dir, "remove_businesses")
+    return G.remove_businesses(spark, paths, _all_ids(Layers(spark, data_dir)))
+
+
+def gold_export_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the gold tables to a relational database (an in-process
+    Derby database of this session) and read back their row counts."""
+    import uuid
+
+    from placelens.sources.jdbc import export_jdbc
+    paths = _publish(spark, data_dir, "gold_export_jdbc")
+    url = f"jdbc:derby:memory:placelens_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    counts = []
+    for name in ("business", "category", "customer", "stats_total"):
+        export_jdbc(read_table(spark, paths[name]), url, f"gold_{name}", props)
+        n = spark.read.jdbc(url, f"gold_{name}", properties=props).count()
+        counts.append((name, n))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+# --- feeds and landing --------------------------------------------------------
+
+def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.feed_validity(Layers(spark, data_dir).raw("feed_lines"))
+
+
+def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the landed review lines into files of at most 256 KiB."""
+    lines = Layers(spark, data_dir).raw("feed_lines").where(F.col("feed") == "review")
+    return LD.land_feed(lines, _out(spark, data_dir, "feed_landing"), SAMPLE_LANDING_BYTES)
+
+
+def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LD.landing_manifest(Layers(spark, data_dir).raw("feed_lines"))
+
+
+def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.landing_reconcile(Layers(spark, data_dir).raw("feed_lines"))
+
+
+def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver reviews of the review feed, then the landed review lines
+    merged in; returns the merged silver review table."""
+    layers = Layers(spark, data_dir)
+    root = _out(spark, data_dir, "review_upsert")
+    UP.init_review_state(spark, layers.reviews, root, layers.scorer)
+    parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "review"))
+    months = UP.merge_reviews(spark, root, FD.valid_reviews(parsed), layers.scorer)
+    UP.refresh_monthly_stats(spark, root, layers.business, months)
+    return UP.read_silver(spark, root)
+
+
+def place_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "place"))
+    business, _ = UP.upsert_places(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"),
+                                   layers.raw("category_map"))
+    return business
+
+
+def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.late_reviews(Layers(spark, data_dir).raw("feed_lines"))
+
+
+def nested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.nested_keys(Layers(spark, data_dir).raw("feed_lines"))
 
 
+def irregular_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.irregular_hours(Layers(spark, data_dir).raw("feed_lines"))
+
+
+# --- silver tables and rollups ------------------------------------------------
+
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reviewer with the name from the latest review."""
     return Layers(spark, data_dir).customer
 
 
 def category_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten group flags per place with category entries."""
     return Layers(spark, data_dir).category
 
 
+def monthly_rating_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sentiment per business scored from star ratings alone."""
+    rows = R.review_rows(Layers(spark, data_dir).reviews)
+    scored = score_reviews(rows.withColumn("text", F.lit("")), RatingScorer())
+    return U.monthly_stats(scored)
+
+
 def stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).stats_monthly
 
@@ -53,3 +209,265 @@ def stats_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.all_stats(Layers(spark, data_dir).accepted)
+
+
+def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return SE.sentiment_summary(layers.review, layers.scorer.name)
+
+
+def gold_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Layers(spark, data_dir).rejects
+
+
+def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return U.rollup_violations(layers.stats_monthly, layers.stats_yearly, layers.stats_total)
+
+
+def county_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return U.county_stats(layers.accepted, layers.business)
+
+
+def group_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return U.group_stats(layers.accepted, layers.category)
+
+
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.distinct_reviewers(Layers(spark, data_dir).accepted)
+
+
+def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return U.latency_percentiles(layers.accepted, layers.business)
+
+
+# --- quality ------------------------------------------------------------------
+
+def conform_gold_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Layers(spark, data_dir).gold_business
+
+
+def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return Q.row_violations(layers.business, layers.review)
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return Q.feed_key_violations(layers.places, layers.reviews)
+
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return Q.orphans(layers.reviews, layers.places, "gmap_id", count_name="review_rows")
+
+
+# --- profiling ----------------------------------------------------------------
+
+def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile_reviews(Layers(spark, data_dir).reviews)
+
+
+def profile_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile_places(Layers(spark, data_dir).places)
+
+
+def extract_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.cities_from_addresses(Layers(spark, data_dir).places)
+
+
+def city_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.city_frequencies(PR.cities_from_addresses(Layers(spark, data_dir).places))
+
+
+def attribute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.attribute_catalog(Layers(spark, data_dir).places)
+
+
+def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.category_frequencies(Layers(spark, data_dir).places)
+
+
+# --- taxonomy -----------------------------------------------------------------
+
+def mapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.mapping_pairs(Layers(spark, data_dir).raw("category_map"))
+
+
+def category_mapping_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the feed's category vocabulary, write the mapping document
+    and read it back."""
+    layers = Layers(spark, data_dir)
+    mapping = TX.classify_categories(TX.category_vocabulary(layers.places), layers.raw("group_seeds"))
+    path = _out(spark, data_dir, "category_mapping")
+    write_mapping_document(mapping, path)
+    return read_mapping(spark, path)
+
+
+def business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return TX.business_groups(layers.places, layers.raw("category_map"))
+
+
+def multi_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TX.multi_group_distribution(business_groups(spark, data_dir))
+
+
+def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return TX.group_sizes(layers.raw("category_map"), layers.raw("group_seeds"))
+
+
+def attribute_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TX.match_attributes(Layers(spark, data_dir).places, SAMPLE_TAGS)
+
+
+# --- sentiment ----------------------------------------------------------------
+
+def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return lexicon_scores(layers.review_rows, layers.raw("lexicon"))
+
+
+def sentiment_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return evaluate_labels(layers.raw("sentiment_cases"), LexiconScorer(layers.raw("lexicon")))
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    layers = Layers(spark, data_dir)
+    model, train_rows, held = TM.train(layers.review_rows)
+    model.write().overwrite().save(_out(spark, data_dir, "sentiment_model"))
+    return layers, model, train_rows, held
+
+
+def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model, train_rows, held = _trained(spark, data_dir)
+    return TM.evaluate(model, train_rows, held)
+
+
+def model_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers, model, _, _ = _trained(spark, data_dir)
+    return TM.model_scores(model, layers.review_rows)
+
+
+def confidence_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = model_sentiment_score(spark, data_dir)
+    return confidence_to_score_rows(scored)
+
+
+def confidence_to_score_rows(scored: DataFrame) -> DataFrame:
+    return SE.confidence_to_score(scored.select("review_id", "predicted_class", "confidence")).select(
+        "review_id", "predicted_class", "confidence", "sentiment_score", "sentiment_label")
+
+
+# --- serving views ------------------------------------------------------------
+
+def search_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.search_businesses(layers.business, layers.category, field=SAMPLE_FIELD,
+                               min_rating=SAMPLE_MIN_RATING)
+
+
+def search_by_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.search_businesses(layers.business, layers.category, sort_by="num_of_reviews")
+
+
+def search_by_category_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.search_businesses(layers.business, layers.category, category_text=SAMPLE_CATEGORY_TEXT)
+
+
+def name_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.match_name_words(Layers(spark, data_dir).business, SAMPLE_NAME_QUERY)
+
+
+def businesses_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.in_group(layers.business, layers.category, SAMPLE_FIELD).select("business_id", "name")
+
+
+def business_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.business_detail(layers.business, layers.category, _all_ids(layers))
+
+
+def list_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.list_reviews(layers.gold_review, most_reviewed_business(layers.reviews))
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.rating_histogram(layers.gold_review, _all_ids(layers))
+
+
+def histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    hist = S.rating_histogram(layers.gold_review, layers.business.select("business_id"))
+    return S.scale_histogram(hist)
+
+
+def lookup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.lookup_totals(layers.stats_total, _all_ids(layers))
+
+
+def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.yearly_trend(layers.stats_yearly, most_reviewed_business(layers.reviews))
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.monthly_trend(layers.stats_monthly, most_reviewed_business(layers.reviews))
+
+
+def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.trend_series(layers.stats_yearly, layers.stats_monthly,
+                          most_reviewed_business(layers.reviews), "all")
+
+
+def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.recent_reviews(Layers(spark, data_dir).gold_review, 2)
+
+
+def county_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.county_facet(Layers(spark, data_dir).business)
+
+
+def city_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.city_facet(Layers(spark, data_dir).business)
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.filter_options(Layers(spark, data_dir).business)
+
+
+def weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.weekly_hours(Layers(spark, data_dir).business)
+
+
+def listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.listing_columns(Layers(spark, data_dir).business)
+
+
+def top_by_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.top_by_review_count(layers.stats_yearly, layers.stats_total, 10)
+
+
+def top_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.top_by_sentiment(layers.stats_monthly, layers.stats_total, 10, 1)
+
+
+def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return S.business_overview(layers.business, layers.stats_total, layers.stats_monthly,
+                               layers.gold_review, _all_ids(layers))
