@@ -49,7 +49,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     lineage from the tables it will overwrite."""
     path = work_dir(spark, "staging", f"{name}-{uuid.uuid4().hex}")
     write_table(df, path)
-    return read_table(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def init_review_state(spark: SparkSession, reviews: DataFrame, root: str, scorer) -> None:

@@ -40,6 +40,8 @@ def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataF
         parsed = parse_feed_lines(lines)
         write_table(quarantine(parsed), os.path.join(root, "quarantine", f"batch={batch_id}"))
         rows = valid_reviews(parsed)
+        if rows.isEmpty():
+            return
         months = upsert.merge_reviews(spark, root, rows, scorer)
         if business is not None:
             upsert.refresh_monthly_stats(spark, root, business, months)
@@ -61,12 +63,3 @@ def ingest_reviews(spark: SparkSession, landing_dir: str, root: str, checkpoint:
              .start())
     query.awaitTermination()
     return query
-
-
-def stage_landings(lines: DataFrame, dst: str) -> None:
-    """Lay landed lines out as one Parquet file per landing (file name and
-    landing time), the unit the stream consumes."""
-    landing = F.concat(F.date_format("landed_at", "yyyyMMddHHmmssSSSSSS"), F.lit("_"),
-                       F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"))
-    (lines.withColumn("landing", landing).repartition("landing")
-     .write.mode("overwrite").partitionBy("landing").parquet(dst))
