@@ -53,7 +53,7 @@ def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -86,11 +86,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e
     e = sorted(expected, key=_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
-        for x, y in zip(ra, re_):
+        for i, (x, y) in enumerate(zip(ra, re_)):
             if isinstance(x, float) and isinstance(y, (float, int)):
-                assert abs(x - y) <= tol * max(1.0, abs(y)), (ra, re_)
+                assert abs(x - y) <= tol * max(1.0, abs(y)), (i, x, y, ra, re_)
             else:
-                assert x == y, (ra, re_)
+                assert x == y, (i, x, y, ra, re_)
 
 
 def assert_matches_sql(df, sql: str, data_dir: str, tol: float = 1e-9):
