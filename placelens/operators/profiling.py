@@ -112,12 +112,8 @@ def attribute_catalog(places: DataFrame) -> DataFrame:
     values = entries.select("section", F.explode("vals").alias("v")).select(
         "section", strip_ws("v").alias("v")).where(F.col("v").isNotNull() & (F.col("v") != ""))
     pairs = values.distinct()
-    sections = entries.select("section").distinct()
     lists = pairs.groupBy("section").agg(F.array_sort(F.collect_list("v")).alias("attribute_values"))
-    return (sections.join(lists, "section", "left")
-            .select("section", F.coalesce("attribute_values", F.array().cast("array<string>"))
-                    .alias("attribute_values"))
-            .withColumn("value_count", F.size("attribute_values").cast("long")))
+    return lists.withColumn("value_count", F.size("attribute_values").cast("long"))
 
 
 def category_frequencies(places: DataFrame) -> DataFrame:

@@ -106,10 +106,15 @@ def group_sizes(category_map: DataFrame, group_seeds: DataFrame) -> DataFrame:
 def attribute_tags(places: DataFrame) -> DataFrame:
     """Per place key: distinct attribute values over all rows, stripped and
     lower-cased, sorted (section names are not tags)."""
-    vals = (places.where(F.col("gmap_id").isNotNull())
-            .select("gmap_id", F.explode_outer(F.flatten(F.map_values("misc"))).alias("t"))
-            .select("gmap_id", F.lower(strip_ws("t")).alias("t")))
-    return vals.groupBy("gmap_id").agg(F.array_sort(F.collect_set("t")).alias("tags"))
+    keyed = places.where(F.col("gmap_id").isNotNull())
+    vals = (keyed.select("gmap_id", F.explode("misc").alias("section", "vals"))
+            .select("gmap_id", F.explode("vals").alias("t"))
+            .select("gmap_id", F.lower(strip_ws("t")).alias("t"))
+            .where(F.col("t").isNotNull()).distinct())
+    tags = vals.groupBy("gmap_id").agg(F.array_sort(F.collect_list("t")).alias("tags"))
+    ids = keyed.select("gmap_id").distinct()
+    return ids.join(tags, "gmap_id", "left").select(
+        "gmap_id", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
 
 
 def match_attributes(places: DataFrame, tags: list[str]) -> DataFrame:
