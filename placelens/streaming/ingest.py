@@ -55,6 +55,7 @@ def ingest_reviews(spark: SparkSession, landing_dir: str, root: str, checkpoint:
     picks up only files that landed since.  Returns the finished query."""
     stream = (spark.readStream.schema(LANDING_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
     query = (stream.writeStream
              .foreachBatch(review_batch_handler(spark, root, scorer, business))
