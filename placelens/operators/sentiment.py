@@ -54,7 +54,7 @@ EXCLAMATION_STEP = Decimal("0.292")
 MAX_EXCLAMATIONS = 4
 ALPHA = 15.0
 
-_DEC = "decimal(20,8)"
+_DEC = "decimal(18,8)"  # fits a long: compact decimal arithmetic
 _WORD = r"[\p{L}\p{N}]+(?:['’][\p{L}]+)?"
 
 
@@ -115,14 +115,35 @@ class LexiconScorer:
         return broadcast_if_small(lex)
 
     @staticmethod
-    def _word_features(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """One row per word of each text with its context flags."""
+    def _word_hits(rows: DataFrame, id_col: str, text_col: str, lookup: DataFrame) -> DataFrame:
+        """One row per lexicon word of each text, with its valence and the
+        context the rules need: the three preceding words (array shifts,
+        no per-word lambdas), all-caps emphasis and the place of 'but'."""
         def caps(x):
             return (x == F.upper(x)) & (x != F.lower(x))
 
-        def prev(i, k):
-            return F.when(i >= k, F.element_at(F.col("_lw"), i - k + 1))
+        words = rows.select(
+            F.col(id_col).alias("_id"),
+            F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(_WORD), 0).alias("_w"))
+        words = (words.withColumn("_n", F.size("_w"))
+                 .withColumn("_lw", F.transform("_w", F.lower))
+                 .withColumn("_capdiff", F.exists("_w", caps) & F.exists("_w", lambda x: ~caps(x)))
+                 .withColumn("_but", F.array_position("_lw", "but").cast("int")))
+        for k in (1, 2, 3):
+            pad = F.array_repeat(F.lit(None).cast("string"), k)
+            words = words.withColumn(f"_p{k}", F.concat(pad, F.slice("_lw", 1, F.greatest(F.col("_n") - k, F.lit(0)))))
+        zipped = F.arrays_zip("_w", "_lw", "_p1", "_p2", "_p3")
+        exploded = words.select("_id", "_capdiff", "_but", F.posexplode(zipped).alias("_pos", "z"))
+        flat = exploded.select("_id", "_capdiff", "_but", (F.col("_pos") + 1).alias("pos"),
+                               F.col("z._w").alias("word"), F.col("z._lw").alias("token"),
+                               F.col("z._p1").alias("p1"), F.col("z._p2").alias("p2"), F.col("z._p3").alias("p3"))
+        return flat.join(lookup, "token")
 
+    def valence_sums(self, rows: DataFrame, id_col: str = "review_id",
+                     text_col: str = "text") -> DataFrame:
+        """Per text with at least one lexicon word: the exact sum of its
+        adjusted valences (``_id, valence_sum``)."""
+        hits = self._word_hits(rows, id_col, text_col, self._lookup())
         negation = F.array(*[F.lit(w) for w in NEGATION_WORDS])
 
         def is_negation(w):
@@ -134,39 +155,18 @@ class LexiconScorer:
                     .when(w.isin(DAMPENER_WORDS), _d(-DEGREE_STEP))
                     .otherwise(_d(Decimal(0))))
 
-        def feature(x, i):
-            pos = i + 1
-            but_at = F.col("_but")
-            return F.struct(
-                F.lower(x).alias("token"),
-                (F.col("_capdiff") & caps(x)).alias("caps"),
-                (is_negation(prev(i, 1)) | is_negation(prev(i, 2)) | is_negation(prev(i, 3))).alias("negated"),
-                sum((F.coalesce(degree(prev(i, k)), _d(Decimal(0))) * _d(DEGREE_DECAY[k - 1])).cast(_DEC)
-                    for k in (1, 2, 3)).cast(_DEC).alias("degree"),
-                (F.when(but_at == 0, _d(Decimal(1)))
-                 .when(pos < but_at, _d(BEFORE_BUT))
-                 .when(pos > but_at, _d(AFTER_BUT))
-                 .otherwise(_d(Decimal(1)))).alias("but_factor"))
-
-        words = rows.select(
-            F.col(id_col).alias("_id"),
-            F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(_WORD), 0).alias("_w"))
-        words = (words.withColumn("_lw", F.transform("_w", F.lower))
-                 .withColumn("_capdiff", F.exists("_w", caps) & F.exists("_w", lambda x: ~caps(x)))
-                 .withColumn("_but", F.array_position("_lw", "but").cast("int")))
-        return words.select("_id", F.explode(F.transform("_w", feature)).alias("f")).select("_id", "f.*")
-
-    def valence_sums(self, rows: DataFrame, id_col: str = "review_id",
-                     text_col: str = "text") -> DataFrame:
-        """Per text with at least one lexicon word: the exact sum of its
-        adjusted valences (``_id, valence_sum``)."""
-        hits = self._word_features(rows, id_col, text_col).join(self._lookup(), "token")
+        caps = F.col("_capdiff") & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
+        negated = is_negation(F.col("p1")) | is_negation(F.col("p2")) | is_negation(F.col("p3"))
+        degree_sum = sum((degree(F.col(f"p{k}")) * _d(DEGREE_DECAY[k - 1])).cast(_DEC) for k in (1, 2, 3))
+        but_at, pos = F.col("_but"), F.col("pos")
+        but_factor = (F.when(but_at == 0, _d(Decimal(1))).when(pos < but_at, _d(BEFORE_BUT))
+                      .when(pos > but_at, _d(AFTER_BUT)).otherwise(_d(Decimal(1))))
         v = F.col("valence")
         sign = F.signum(v).cast(_DEC)
-        boosted = (v + sign * F.when(F.col("caps"), _d(CAPS_STEP)).otherwise(_d(Decimal(0)))
-                   + sign * F.col("degree")).cast(_DEC)
-        negated = F.when(F.col("negated"), (boosted * _d(NEGATION_FACTOR)).cast(_DEC)).otherwise(boosted)
-        adjusted = (negated * F.col("but_factor")).cast(_DEC)
+        boosted = (v + sign * F.when(caps, _d(CAPS_STEP)).otherwise(_d(Decimal(0)))
+                   + sign * degree_sum.cast(_DEC)).cast(_DEC)
+        flipped = F.when(negated, (boosted * _d(NEGATION_FACTOR)).cast(_DEC)).otherwise(boosted)
+        adjusted = (flipped * but_factor).cast(_DEC)
         return hits.groupBy("_id").agg(F.sum(adjusted).alias("valence_sum"))
 
     def score(self, rows: DataFrame, id_col: str = "review_id", text_col: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.config import apply_session_defaults
+from placelens.config import apply_session_defaults, checkpoint_root
 from placelens.operators import places as P
 from placelens.operators import quality as Q
 from placelens.operators import reviews as R
@@ -32,6 +32,7 @@ class Layers:
 
     def __init__(self, spark: SparkSession, data_dir: str, scorer=None):
         apply_session_defaults(spark)
+        checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._scorer = scorer
@@ -70,7 +71,10 @@ class Layers:
 
     @cached_property
     def review_rows(self) -> DataFrame:
-        return R.review_rows(self.reviews)
+        """Deduplicated review rows, checkpointed once: scoring reads them
+        twice (words and the join back), and the checkpoint keeps Spark from
+        deduplicating the feed twice."""
+        return R.review_rows(self.reviews).checkpoint(eager=True)
 
     @cached_property
     def review(self) -> DataFrame:
