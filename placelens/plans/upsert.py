@@ -65,10 +65,10 @@ def _write_review_partitions(spark, survivors: DataFrame, root: str, scorer, ove
     writer_conf = "static" if mode_all else "dynamic"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", writer_conf)
     try:
-        write_table(staged.repartition(*MONTH_KEYS), state_path, partition_by=MONTH_KEYS)
+        write_table(staged, state_path, partition_by=MONTH_KEYS)
         scored = score_reviews(R.shape_reviews(staged), scorer).select(*SILVER_REVIEW_COLUMNS)
         scored = scored.withColumn("year", F.year("time")).withColumn("month", F.month("time"))
-        write_table(_stage(spark, scored, "review-silver").repartition(*MONTH_KEYS), silver_path,
+        write_table(_stage(spark, scored, "review-silver"), silver_path,
                     partition_by=MONTH_KEYS, sort_within=["business_id", "time"])
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -104,8 +104,8 @@ def refresh_monthly_stats(spark: SparkSession, root: str, business: DataFrame, m
         F.broadcast(months), MONTH_KEYS, "left_semi").select(*SILVER_REVIEW_COLUMNS)
     accepted = U.with_calendar(Q.accepted_reviews(Q.route_reviews(silver, business)))
     stats = U.monthly_stats(accepted)
-    write_table(_stage(spark, stats, "stats-monthly").repartition(*MONTH_KEYS),
-                os.path.join(root, "stats_monthly"), partition_by=MONTH_KEYS)
+    write_table(_stage(spark, stats, "stats-monthly"), os.path.join(root, "stats_monthly"),
+                partition_by=MONTH_KEYS)
 
 
 def read_monthly_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Overwrite a Parquet table, optionally partitioned and with rows sorted
-    inside each file (so row-group statistics can skip data on lookups)."""
+    inside each file (so row-group statistics can skip data on lookups).
+
+    Partitioned writes carry a ``rebalance`` hint on the partition columns:
+    AQE groups rows by those columns, then splits partitions that are too
+    large and merges ones that are too small by their actual size, so a busy
+    month is written by many tasks and a quiet one by one."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if sort_within:
-        df = df.sortWithinPartitions(*sort_within)
+        # The writer groups rows by partition columns; sort by them first so
+        # the requested order survives inside each file.
+        df = df.sortWithinPartitions(*(list(partition_by or []) + list(sort_within)))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
