@@ -19,8 +19,9 @@ def _read(fname: str) -> str:
 
 
 def _expand(text: str) -> str:
-    for _ in range(3):  # includes may include others
-        text = re.sub(r"\{\{(\w+)\}\}", lambda m: _read(f"_{m.group(1)}.sql").strip(), text)
+    pattern = re.compile(r"\{\{(\w+)\}\}")
+    while pattern.search(text):  # includes may include others
+        text = pattern.sub(lambda m: _read(f"_{m.group(1)}.sql").strip(), text)
     return text
 
 

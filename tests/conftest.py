@@ -3,6 +3,7 @@ DuckDB runner for reference SQL."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,10 +60,14 @@ def _norm(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if v is pd.NaT:
