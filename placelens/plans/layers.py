@@ -85,10 +85,17 @@ class Layers:
     def customer(self) -> DataFrame:
         return R.customer_table(self.reviews)
 
+    @cached_property
+    def business_ids(self) -> DataFrame:
+        """Keys of the business table: the distinct non-NULL place keys (no
+        need to build the whole table to know them)."""
+        return (self.places.where(F.col("gmap_id").isNotNull())
+                .select(F.col("gmap_id").alias("business_id")).distinct())
+
     # gold
     @cached_property
     def routed(self) -> DataFrame:
-        return Q.route_reviews(self.review, self.business)
+        return Q.route_reviews(self.review, self.business_ids)
 
     @cached_property
     def accepted(self) -> DataFrame:
