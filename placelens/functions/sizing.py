@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 500_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def is_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    """At most ``max_rows`` rows?  Answers are remembered per plan (semantic
+    hash), so a lookup table joined by several operators is counted once."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
