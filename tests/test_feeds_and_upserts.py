@@ -143,3 +143,25 @@ def test_remove_businesses_outcomes(spark):
     for name in ("business", "category", "stats_monthly", "stats_yearly", "stats_total"):
         assert sorted(r[0] for r in spark.read.parquet(paths[name]).select("business_id").collect()) == ["b1"]
     assert spark.read.parquet(paths["review"]).count() == 1
+
+
+def test_mapping_document_round_trip(spark):
+    from placelens.sources.mapping import read_mapping, write_mapping_document
+    root = tempfile.mkdtemp(prefix="mapping-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    rows = [("Bakery", "Food and Dining", 0.5), ('Odd "quoted", name', "Retail and Shopping", 0.25),
+            ("Ünïcode café", "Food and Dining", 0.1)]
+    mapping = spark.createDataFrame(rows, "original_category string, assigned_group string, confidence_score double")
+    write_mapping_document(mapping, os.path.join(root, "doc"))
+    files = [f for f in os.listdir(os.path.join(root, "doc")) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(root, "doc", files[0]), encoding="utf-8") as f:
+        doc = json.load(f)
+    assert doc["statistics"]["categories"] == 3 and len(doc["details"]) == 4
+    back = sorted(tuple(r) for r in read_mapping(spark, os.path.join(root, "doc")).collect())
+    assert back == sorted(rows)
+    # A pretty-printed document with the older keys is read whole.
+    old = os.path.join(root, "old")
+    os.makedirs(old)
+    with open(os.path.join(old, "m.json"), "w", encoding="utf-8") as f:
+        json.dump({"details": [{"category": "A", "group": "G"}, {"category": " ", "group": "G"}]}, f, indent=2)
+    assert [tuple(r) for r in read_mapping(spark, old).collect()] == [("A", "G", None)]
