@@ -46,7 +46,7 @@ def odd() -> str:
 
 def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute("SET TimeZone='America/Los_Angeles'")  # the SQL must not depend on it
     for f in sorted(os.listdir(data_dir)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
