@@ -206,3 +206,26 @@ def rollup_violations(monthly: DataFrame, yearly: DataFrame, total: DataFrame) -
             .unionByName(label_law(monthly.withColumn("_g", F.lit(1)), "month", F.col("year")))
             .unionByName(label_law(yearly, "year", F.col("year")))
             .unionByName(label_law(total, "total", F.lit(None).cast("int"))))
+
+
+def response_stats(review: DataFrame) -> DataFrame:
+    """Owner replies per business and year: reviews, replies, the reply share
+    (2 places, half up), the mean reply latency in hours over replies with a
+    time (2 places, half up, from exact milliseconds) and replies dated
+    before their review."""
+    r = _ensure_calendar(review)
+    lat = F.col("response_latency_hrs")
+    ms = F.round(lat * 3_600_000).cast("long")  # latencies come from whole milliseconds
+    parts = r.groupBy("business_id", "year").agg(
+        F.count(F.lit(1)).alias("total_reviews"),
+        F.count_if(F.col("has_response")).alias("replies"),
+        F.sum(ms).alias("_ms"), F.count(ms).alias("_n"),
+        F.count_if(lat < 0).alias("early_replies"))
+    mean_ms = F.col("_ms").cast("decimal(30,0)")
+    n = F.col("_n").cast("decimal(20,0)")
+    # hours * 100 rounded half away from zero = (2 * |ms| * 100 + 3.6e6 * n) div (7.2e6 * n)
+    q = F.floor((F.abs(mean_ms) * 200 + n * 3_600_000) / (n * 7_200_000)).cast("decimal(30,0)")
+    mean_hours = F.when(F.col("_n") > 0, (F.when(mean_ms < 0, -q).otherwise(q) / 100).cast("decimal(12,2)"))
+    return parts.select("business_id", "year", "total_reviews", "replies",
+                        pct_2("replies", "total_reviews").alias("reply_pct"),
+                        mean_hours.alias("mean_reply_hrs"), "early_replies")

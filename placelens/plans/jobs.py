@@ -471,3 +471,8 @@ def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     return S.business_overview(layers.business, layers.stats_total, layers.stats_monthly,
                                layers.gold_review, _all_ids(layers))
+
+
+def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner reply rate and latency per business and year, over gold reviews."""
+    return U.response_stats(Layers(spark, data_dir).accepted)

@@ -36,3 +36,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_report(df: DataFrame, path: str) -> None:
+    """Save a profile or other small result as JSON lines (overwrites)."""
+    df.write.mode("overwrite").json(path)
