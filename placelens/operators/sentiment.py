@@ -54,7 +54,8 @@ EXCLAMATION_STEP = Decimal("0.292")
 MAX_EXCLAMATIONS = 4
 ALPHA = 15.0
 
-_DEC = "decimal(18,8)"  # fits a long: compact decimal arithmetic
+_DEC = "decimal(18,8)"
+UNITS = 10 ** 8  # fixed-point scale of the rule arithmetic
 _WORD = r"[\p{L}\p{N}]+(?:['’][\p{L}]+)?"
 
 
@@ -142,32 +143,40 @@ class LexiconScorer:
     def valence_sums(self, rows: DataFrame, id_col: str = "review_id",
                      text_col: str = "text") -> DataFrame:
         """Per text with at least one lexicon word: the exact sum of its
-        adjusted valences (``_id, valence_sum``)."""
+        adjusted valences (``_id, valence_sum``).
+
+        The rule arithmetic runs on longs in units of 1e-8: every constant
+        is a multiple of 1e-5 and the lexicon has one decimal, so each step
+        (including x 0.74, x 0.5 and x 1.5) is an exact integer operation."""
         hits = self._word_hits(rows, id_col, text_col, self._lookup())
         negation = F.array(*[F.lit(w) for w in NEGATION_WORDS])
 
+        def units(d: Decimal) -> int:
+            return int(d * UNITS)
+
         def is_negation(w):
-            return F.coalesce(F.array_contains(negation, F.regexp_replace(w, "['’]", ""))
+            return F.coalesce(F.array_contains(negation, F.translate(w, "'’", ""))
                               | w.endswith("n't") | w.endswith("n’t"), F.lit(False))
 
-        def degree(w):
-            return (F.when(w.isin(BOOSTER_WORDS), _d(DEGREE_STEP))
-                    .when(w.isin(DAMPENER_WORDS), _d(-DEGREE_STEP))
-                    .otherwise(_d(Decimal(0))))
+        def degree(w, k):
+            step = units(DEGREE_STEP * DEGREE_DECAY[k - 1])
+            return (F.when(w.isin(BOOSTER_WORDS), F.lit(step))
+                    .when(w.isin(DAMPENER_WORDS), F.lit(-step)).otherwise(F.lit(0)))
 
+        v = (F.col("valence") * UNITS).cast("long")
+        sign = F.when(v > 0, F.lit(1)).when(v < 0, F.lit(-1)).otherwise(F.lit(0)).cast("long")
         caps = F.col("_capdiff") & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
+        degree_sum = sum(degree(F.col(f"p{k}"), k) for k in (1, 2, 3)).cast("long")
+        boosted = v + sign * F.when(caps, F.lit(units(CAPS_STEP))).otherwise(F.lit(0)) + sign * degree_sum
         negated = is_negation(F.col("p1")) | is_negation(F.col("p2")) | is_negation(F.col("p3"))
-        degree_sum = sum((degree(F.col(f"p{k}")) * _d(DEGREE_DECAY[k - 1])).cast(_DEC) for k in (1, 2, 3))
+        factor = int(NEGATION_FACTOR * 100)
+        flipped = F.when(negated, boosted * factor / 100).otherwise(boosted).cast("long")
         but_at, pos = F.col("_but"), F.col("pos")
-        but_factor = (F.when(but_at == 0, _d(Decimal(1))).when(pos < but_at, _d(BEFORE_BUT))
-                      .when(pos > but_at, _d(AFTER_BUT)).otherwise(_d(Decimal(1))))
-        v = F.col("valence")
-        sign = F.signum(v).cast(_DEC)
-        boosted = (v + sign * F.when(caps, _d(CAPS_STEP)).otherwise(_d(Decimal(0)))
-                   + sign * degree_sum.cast(_DEC)).cast(_DEC)
-        flipped = F.when(negated, (boosted * _d(NEGATION_FACTOR)).cast(_DEC)).otherwise(boosted)
-        adjusted = (flipped * but_factor).cast(_DEC)
-        return hits.groupBy("_id").agg(F.sum(adjusted).alias("valence_sum"))
+        adjusted = (F.when((but_at == 0) | (pos == but_at), flipped)
+                    .when(pos < but_at, flipped * int(BEFORE_BUT * 10) / 10)
+                    .otherwise(flipped * int(AFTER_BUT * 10) / 10)).cast("long")
+        total = F.sum(adjusted).cast("decimal(38,0)") / F.lit(UNITS).cast("decimal(10,0)")
+        return hits.groupBy("_id").agg(total.cast("decimal(28,8)").alias("valence_sum"))
 
     def score(self, rows: DataFrame, id_col: str = "review_id", text_col: str = "text") -> DataFrame:
         sums = self.valence_sums(rows, id_col, text_col).withColumnRenamed("_id", id_col)
