@@ -83,3 +83,28 @@ def source_key(path: str) -> str:
     """A short stable name for an input folder, used to keep outputs of
     different inputs apart under the work folder."""
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of raw feeds on
+    ``total_cores`` executor cores: enough shuffle partitions that each holds
+    about ``target_partition_bytes`` (and at least two waves of tasks), AQE
+    coalescing towards that size, and skew-join splitting for partitions
+    several times larger than the median (a place or reviewer holding a large
+    share of all rows)."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
