@@ -203,7 +203,7 @@ def rollup_violations(monthly: DataFrame, yearly: DataFrame, total: DataFrame) -
     cols = ["business_id", "grain", "year", "measure", "expected", "actual"]
     return (month_vs_year.select(*cols)
             .unionByName(year_vs_total.select(*cols))
-            .unionByName(label_law(monthly.withColumn("_g", F.lit(1)), "month", F.col("year")))
+            .unionByName(label_law(monthly, "month", F.col("year")))
             .unionByName(label_law(yearly, "year", F.col("year")))
             .unionByName(label_law(total, "total", F.lit(None).cast("int"))))
 

@@ -47,6 +47,7 @@ def test_feed_validity(spark):
 
 
 def test_landing_laws(spark):
+    # Made-up lines of assorted lengths, one longer than the target.
     text = ["x" * n for n in (10, 200, 5, 3000, 40, 40, 40, 1)] * 20
     lines = spark.createDataFrame([(t,) for t in text], "line string").repartition(3)
     dst = tempfile.mkdtemp(prefix="landing-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
@@ -126,6 +127,7 @@ def test_stream_equals_batch_and_replay_changes_nothing(spark):
 def test_remove_businesses_outcomes(spark):
     root = tempfile.mkdtemp(prefix="gold-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     paths = {}
+    # Made-up gold tables: b1 has a review, b2 has none, b3 is unknown.
     tables = {
         "business": spark.createDataFrame([("b1",), ("b2",)], "business_id string"),
         "category": spark.createDataFrame([("b1", True), ("b2", False)], "business_id string, food_dining boolean"),
@@ -148,6 +150,7 @@ def test_remove_businesses_outcomes(spark):
 def test_mapping_document_round_trip(spark):
     from placelens.sources.mapping import read_mapping, write_mapping_document
     root = tempfile.mkdtemp(prefix="mapping-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    # Made-up mapping rows, including quotes and accents.
     rows = [("Bakery", "Food and Dining", 0.5), ('Odd "quoted", name', "Retail and Shopping", 0.25),
             ("Ünïcode café", "Food and Dining", 0.1)]
     mapping = spark.createDataFrame(rows, "original_category string, assigned_group string, confidence_score double")

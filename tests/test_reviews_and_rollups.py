@@ -60,12 +60,14 @@ def test_hand_worked_reviews(spark, hand_reviews):
 
 
 def test_text_cleaning(spark):
+    # Made-up text with NUL, CRLF, TAB, inner runs and wide spaces.
     df = spark.createDataFrame([("  a\x00b\r\nc\td  e 　",), (None,)], "text string")
     out = [r[0] for r in df.select(R.clean_review_text("text")).collect()]
     assert out == ["ab c d  e", ""]
 
 
 def test_customer_latest_name(spark, hand_reviews):
+    # Made-up extra rows of u1 at the same time with other names.
     more = hand_reviews.unionByName(spark.createDataFrame(
         [("u1", None, 1609459200000, 1, None, "b2", None), ("u1", "Z", 1609459200000, 1, None, "b3", None)],
         REVIEW_DDL))
