@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "placelens",
     with skew-join splitting, dynamic partition overwrite, and no web UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    # Remove checkpoint files once the DataFrames that made them are gone.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if master.startswith("local"):

@@ -44,12 +44,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and read it back, cutting its
-    lineage from the tables it will overwrite."""
-    path = work_dir(spark, "staging", f"{name}-{uuid.uuid4().hex}")
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+class Staging:
+    """Fresh staging folders under the work folder; ``clear`` removes the
+    folders this object created (and nothing else) once their rows have
+    been written to their final place."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a new staging folder and read it back, cutting its
+        lineage from the tables it will overwrite."""
+        path = work_dir(self.spark, "staging", f"{name}-{uuid.uuid4().hex}")
+        self.paths.append(path)
+        write_table(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []
 
 
 def init_review_state(spark: SparkSession, reviews: DataFrame, root: str, scorer) -> None:
@@ -59,8 +77,16 @@ def init_review_state(spark: SparkSession, reviews: DataFrame, root: str, scorer
 
 
 def _write_review_partitions(spark, survivors: DataFrame, root: str, scorer, overwrite_all=False):
+    staging = Staging(spark)
+    try:
+        _write_partitions(spark, staging, survivors, root, scorer, overwrite_all)
+    finally:
+        staging.clear()
+
+
+def _write_partitions(spark, staging: Staging, survivors: DataFrame, root: str, scorer, overwrite_all):
     state_path, silver_path = os.path.join(root, "review_state"), os.path.join(root, "review")
-    staged = _stage(spark, survivors, "review-state")
+    staged = staging.stage(survivors, "review-state")
     mode_all = overwrite_all or not _exists(spark, state_path)
     writer_conf = "static" if mode_all else "dynamic"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", writer_conf)
@@ -68,7 +94,7 @@ def _write_review_partitions(spark, survivors: DataFrame, root: str, scorer, ove
         write_table(staged, state_path, partition_by=MONTH_KEYS)
         scored = score_reviews(R.shape_reviews(staged), scorer).select(*SILVER_REVIEW_COLUMNS)
         scored = scored.withColumn("year", F.year("time")).withColumn("month", F.month("time"))
-        write_table(_stage(spark, scored, "review-silver"), silver_path,
+        write_table(staging.stage(scored, "review-silver"), silver_path,
                     partition_by=MONTH_KEYS, sort_within=["business_id", "time"])
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -79,7 +105,7 @@ def merge_reviews(spark: SparkSession, root: str, new_rows: DataFrame, scorer) -
     affected (year, month) partitions."""
     new = _month_of(R.with_review_id(R.keyed_reviews(new_rows.select(*REVIEW_COLUMNS)))
                     .withColumn("text_clean", R.clean_review_text("text")))
-    months = _stage(spark, new.select(*MONTH_KEYS).distinct(), "review-months")
+    months = new.select(*MONTH_KEYS).distinct().checkpoint(eager=True)
     state_path = os.path.join(root, "review_state")
     if _exists(spark, state_path):
         old = read_table(spark, state_path).join(F.broadcast(months), MONTH_KEYS, "left_semi")
@@ -104,8 +130,12 @@ def refresh_monthly_stats(spark: SparkSession, root: str, business: DataFrame, m
         F.broadcast(months), MONTH_KEYS, "left_semi").select(*SILVER_REVIEW_COLUMNS)
     accepted = U.with_calendar(Q.accepted_reviews(Q.route_reviews(silver, business)))
     stats = U.monthly_stats(accepted)
-    write_table(_stage(spark, stats, "stats-monthly"), os.path.join(root, "stats_monthly"),
-                partition_by=MONTH_KEYS)
+    staging = Staging(spark)
+    try:
+        write_table(staging.stage(stats, "stats-monthly"), os.path.join(root, "stats_monthly"),
+                    partition_by=MONTH_KEYS)
+    finally:
+        staging.clear()
 
 
 def read_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
