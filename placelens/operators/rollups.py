@@ -229,3 +229,25 @@ def response_stats(review: DataFrame) -> DataFrame:
     return parts.select("business_id", "year", "total_reviews", "replies",
                         pct_2("replies", "total_reviews").alias("reply_pct"),
                         mean_hours.alias("mean_reply_hrs"), "early_replies")
+
+
+def reviewer_activity(review: DataFrame) -> DataFrame:
+    """Per reviewer and year: reviews, distinct businesses, first and last
+    review date and mean star rating (2 places, half up, NULL ratings
+    skipped).  Partial aggregation keeps a very active reviewer off a single
+    task; distinct businesses are counted from (reviewer, year, business)
+    pairs that were aggregated first."""
+    r = _ensure_calendar(review)
+    per_business = r.groupBy("customer_id", "year", "business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rs"), F.count("rating").alias("rn"),
+        F.min("date").alias("d0"), F.max("date").alias("d1"))
+    parts = per_business.groupBy("customer_id", "year").agg(
+        F.sum("n").alias("reviews"), F.count(F.lit(1)).alias("businesses"),
+        F.sum("rs").alias("rs"), F.sum("rn").alias("rn"),
+        F.min("d0").alias("first_review_date"), F.max("d1").alias("last_review_date"))
+    rs, rn = F.col("rs").cast("decimal(20,0)"), F.col("rn").cast("decimal(20,0)")
+    q = F.floor((rs * 200 + rn) / (rn * 2)).cast("decimal(30,0)")
+    mean = F.when(F.col("rn") > 0, (q / 100).cast("decimal(5,2)"))
+    return parts.select("customer_id", "year", F.col("reviews").cast("long").alias("reviews"),
+                        F.col("businesses").cast("long").alias("businesses"),
+                        "first_review_date", "last_review_date", mean.alias("mean_rating"))

@@ -34,7 +34,7 @@ from placelens.plans.layers import Layers, most_reviewed_business
 from placelens.sources import feeds as FD
 from placelens.sources import landing as LD
 from placelens.sources.mapping import read_mapping, write_mapping_document
-from placelens.sources.tables import read_table
+from placelens.sources.tables import read_table, write_table
 
 # Parameters of the sample calls of parameterised views.
 SAMPLE_FIELD = "food_dining"
@@ -63,7 +63,6 @@ def silver_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver business and category tables; return business."""
     layers = Layers(spark, data_dir)
     out = _out(spark, data_dir, "silver_places")
-    from placelens.sources.tables import write_table
     write_table(layers.business, os.path.join(out, "business"), sort_within=["business_id"])
     write_table(layers.category, os.path.join(out, "category"))
     return read_table(spark, os.path.join(out, "business"))
@@ -74,7 +73,6 @@ def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     out = _out(spark, data_dir, "silver_reviews")
     G.write_silver_review(layers.review, os.path.join(out, "review"))
-    from placelens.sources.tables import write_table
     write_table(layers.customer, os.path.join(out, "customer"))
     return G.read_silver_review(spark, os.path.join(out, "review"))
 
@@ -476,3 +474,9 @@ def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner reply rate and latency per business and year, over gold reviews."""
     return U.response_stats(Layers(spark, data_dir).accepted)
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, businesses, active dates and mean rating per reviewer and
+    year, over gold reviews."""
+    return U.reviewer_activity(Layers(spark, data_dir).accepted)
