@@ -50,8 +50,11 @@ def conform_business(business: DataFrame) -> DataFrame:
 
 def route_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
     """Silver reviews with ``reasons``: the sorted names of broken rules
-    ('latency_size', 'orphan_business', 'rating_range', 'score_size');
-    empty for rows accepted into gold.
+    ('latency_size', 'orphan_business', 'rating_range'); empty for rows
+    accepted into gold.  Scores need no rule here: every scorer yields
+    values in [0, 1], which always fit the gold decimal (``row_violations``
+    still checks it), and leaving them out lets plans that do not read
+    scores skip scoring altogether.
 
     The known-place test is a left join on ``business_id``; AQE splits the
     partition of a very popular place or broadcasts the ids when small."""
@@ -60,7 +63,6 @@ def route_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("_known").isNull(), F.lit("orphan_business")),
         F.when(~rating_in_range(F.col("rating")), F.lit("rating_range")),
-        F.when(~fits(F.col("sentiment_score"), GOLD_REVIEW_TYPES["sentiment_score"]), F.lit("score_size")),
         F.when(~fits(F.col("response_latency_hrs"), GOLD_REVIEW_TYPES["response_latency_hrs"]),
                F.lit("latency_size")))))
     return joined.withColumn("reasons", reasons).drop("_known")
