@@ -327,7 +327,7 @@ def attribute_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return lexicon_scores(layers.review_rows, layers.raw("lexicon"))
+    return lexicon_scores(layers.scoring_rows, layers.raw("lexicon"))
 
 
 def sentiment_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ def sentiment_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str):
     layers = Layers(spark, data_dir)
-    model, train_rows, held = TM.train(layers.review_rows)
+    model, train_rows, held = TM.train(layers.scoring_rows)
     model.write().overwrite().save(_out(spark, data_dir, "sentiment_model"))
     return layers, model, train_rows, held
 
@@ -349,7 +349,7 @@ def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, model, _, _ = _trained(spark, data_dir)
-    return TM.model_scores(model, layers.review_rows)
+    return TM.model_scores(model, layers.scoring_rows)
 
 
 def confidence_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,12 +401,12 @@ def list_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return S.rating_histogram(layers.gold_review, _all_ids(layers))
+    return S.rating_histogram(layers.gold_rows, _all_ids(layers))
 
 
 def histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    hist = S.rating_histogram(layers.gold_review, layers.business.select("business_id"))
+    hist = S.rating_histogram(layers.gold_rows, layers.business.select("business_id"))
     return S.scale_histogram(hist)
 
 
@@ -432,7 +432,7 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.recent_reviews(Layers(spark, data_dir).gold_review, 2)
+    return S.recent_reviews(Layers(spark, data_dir).gold_rows, 2)
 
 
 def county_facet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,15 +71,20 @@ class Layers:
 
     @cached_property
     def review_rows(self) -> DataFrame:
-        """Deduplicated review rows, checkpointed once: scoring reads them
-        twice (words and the join back), and the checkpoint keeps Spark from
-        deduplicating the feed twice."""
-        return R.review_rows(self.reviews).checkpoint(eager=True)
+        """Deduplicated review rows in table shape, not yet scored."""
+        return R.review_rows(self.reviews)
+
+    @cached_property
+    def scoring_rows(self) -> DataFrame:
+        """``review_rows`` checkpointed once, for plans that read them twice
+        (text scoring reads the words and joins the scores back); without it
+        Spark would deduplicate the feed twice."""
+        return self.review_rows.checkpoint(eager=True)
 
     @cached_property
     def review(self) -> DataFrame:
         from placelens.schemas import SILVER_REVIEW_COLUMNS
-        return score_reviews(self.review_rows, self.scorer).select(*SILVER_REVIEW_COLUMNS)
+        return score_reviews(self.scoring_rows, self.scorer).select(*SILVER_REVIEW_COLUMNS)
 
     @cached_property
     def customer(self) -> DataFrame:
@@ -102,6 +107,13 @@ class Layers:
         """Accepted gold review rows with unrounded scores and calendar."""
         return U.with_calendar(Q.accepted_reviews(self.routed))
 
+    @cached_property
+    def gold_rows(self) -> DataFrame:
+        """Accepted gold review rows without scores, for views that do not
+        read them (histograms, newest reviews): no scoring runs at all."""
+        routed = Q.route_reviews(self.review_rows, self.business_ids)
+        return U.with_calendar(Q.accepted_reviews(routed))
+
     @cached_property
     def rejects(self) -> DataFrame:
         return Q.rejected_reviews(self.routed)
