@@ -1,9 +1,11 @@
 -- Histogram bars scaled to each place's largest bar (DuckDB dialect).
-WITH {{business}}, {{reviews}}, stars AS (SELECT unnest([5, 4, 3, 2, 1]) AS stars),
-h AS (
-    SELECT b.business_id, CAST(s.stars AS INTEGER) AS stars,
-           CAST((SELECT count(*) FROM accepted a WHERE a.business_id = b.business_id AND a.rating = s.stars) AS BIGINT) AS review_count
-    FROM business b CROSS JOIN stars s
+WITH {{business}}, {{reviews}}, buckets AS (
+    SELECT business_id, unnest([5, 4, 3, 2, 1]) AS stars FROM business
+), counts AS (
+    SELECT business_id, rating, count(*) AS n FROM accepted GROUP BY ALL
+), h AS (
+    SELECT b.business_id, CAST(b.stars AS INTEGER) AS stars, CAST(coalesce(c.n, 0) AS BIGINT) AS review_count
+    FROM buckets b LEFT JOIN counts c ON c.business_id = b.business_id AND c.rating = b.stars
 )
 SELECT business_id, stars, review_count,
        CASE WHEN max(review_count) OVER (PARTITION BY business_id) > 0

@@ -2,8 +2,14 @@
 WITH {{business}}, {{reviews}}, ids AS (
     SELECT gmap_id AS business_id FROM places WHERE gmap_id IS NOT NULL
     UNION SELECT gmap_id FROM reviews WHERE gmap_id IS NOT NULL
-), stars AS (SELECT unnest([5, 4, 3, 2, 1]) AS stars)
-SELECT i.business_id, CAST(s.stars AS INTEGER) AS stars,
-       CAST((SELECT count(*) FROM accepted a WHERE a.business_id = i.business_id AND a.rating = s.stars) AS BIGINT) AS review_count,
-       CAST((SELECT count(a.rating) FROM accepted a WHERE a.business_id = i.business_id) AS BIGINT) AS total_rated
-FROM ids i CROSS JOIN stars s
+), buckets AS (
+    SELECT business_id, unnest([5, 4, 3, 2, 1]) AS stars FROM ids
+), counts AS (
+    SELECT business_id, rating, count(*) AS n FROM accepted GROUP BY ALL
+), rated AS (
+    SELECT business_id, count(rating) AS total_rated FROM accepted GROUP BY ALL
+)
+SELECT b.business_id, CAST(b.stars AS INTEGER) AS stars, CAST(coalesce(c.n, 0) AS BIGINT) AS review_count,
+       CAST(coalesce(r.total_rated, 0) AS BIGINT) AS total_rated
+FROM buckets b LEFT JOIN counts c ON c.business_id = b.business_id AND c.rating = b.stars
+LEFT JOIN rated r ON r.business_id = b.business_id
