@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition (a place holding a large share of all
+    # reviews) even when the aggregate above it then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
 }
@@ -105,8 +108,28 @@ def cluster_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+
+
+def checkpoint_partitioned(df):
+    """Checkpoint ``df`` (reliably, into the checkpoint folder) so that the
+    result still reports the hash partitioning of its last shuffle.
+
+    With adaptive execution the plan root is an adaptive node whose
+    partitioning is unknown when the checkpoint records it, and every later
+    join or aggregate on the same key would shuffle the data again.  The
+    checkpoint is therefore planned statically; the plans that read it are
+    adaptive as usual."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)

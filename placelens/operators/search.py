@@ -201,13 +201,17 @@ def list_reviews(review: DataFrame, business_id: str, rating: int | None = None,
                             F.lit(total).cast("long").alias("total_count"))
 
 
-def rating_histogram(review: DataFrame, ids) -> DataFrame:
+def rating_histogram(review: DataFrame, ids, known: DataFrame | None = None) -> DataFrame:
     """Five rows per listed id, stars 5 down to 1, zero-filled, with the
-    number of rated reviews (NULL ratings left out)."""
+    number of rated reviews (NULL ratings left out).  Counts are taken per
+    business first; ``known`` (business ids) then limits them to businesses
+    whose reviews count, and the listed ids are left-joined to the counts."""
     wanted = id_frame(review.sparkSession, ids)
-    counts = (review.join(wanted, "business_id", "left_semi").groupBy("business_id")
+    counts = (review.groupBy("business_id")
               .agg(*[F.count_if(F.col("rating") == s).alias(f"s{s}") for s in range(5, 0, -1)],
                    F.count("rating").alias("total_rated")))
+    if known is not None:
+        counts = counts.join(known, "business_id", "left_semi").select(*counts.columns)
     joined = wanted.join(counts, "business_id", "left")
     stacked = joined.select("business_id", F.coalesce("total_rated", F.lit(0)).alias("total_rated"),
                             F.explode(F.array(*[F.struct(F.lit(s).alias("stars"),
@@ -328,7 +332,8 @@ def business_overview(business: DataFrame, stats_total: DataFrame, stats_monthly
     monthly = (stats_monthly.join(wanted, "business_id", "left_semi").groupBy("business_id")
                .agg(F.array_sort(F.collect_list(F.struct(
                    "year", "month", "total_reviews", "avg_sentiment"))).alias("monthly")))
-    recent = (recent_reviews(review.join(wanted, "business_id", "left_semi"), 2)
+    recent = (recent_reviews(review, 2).join(wanted, "business_id", "left_semi")
+              .join(base.select("business_id"), "business_id", "left_semi")
               .groupBy("business_id")
               .agg(F.array_sort(F.collect_list(F.struct("rank", "review_id", "time", "rating", "text")))
                    .alias("_r")))

@@ -206,7 +206,8 @@ def stats_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.all_stats(Layers(spark, data_dir).accepted)
+    layers = Layers(spark, data_dir)
+    return layers.known(U.all_stats(layers.rated))
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,16 +226,17 @@ def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return U.county_stats(layers.accepted, layers.business)
+    return U.county_stats(layers.rated, layers.business)
 
 
 def group_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return U.group_stats(layers.accepted, layers.category)
+    return U.group_stats(layers.rated, layers.category)
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.distinct_reviewers(Layers(spark, data_dir).accepted)
+    layers = Layers(spark, data_dir)
+    return layers.known(U.distinct_reviewers(layers.rated))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,12 +403,13 @@ def list_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return S.rating_histogram(layers.gold_rows, _all_ids(layers))
+    return S.rating_histogram(layers.rated_rows, _all_ids(layers), known=layers.business_ids)
 
 
 def histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    hist = S.rating_histogram(layers.gold_rows, layers.business.select("business_id"))
+    hist = S.rating_histogram(layers.rated_rows, layers.business.select("business_id"),
+                              known=layers.business_ids)
     return S.scale_histogram(hist)
 
 
@@ -432,7 +435,8 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.recent_reviews(Layers(spark, data_dir).gold_rows, 2)
+    layers = Layers(spark, data_dir)
+    return layers.known(S.recent_reviews(layers.rated_rows, 2))
 
 
 def county_facet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,12 +472,13 @@ def top_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     return S.business_overview(layers.business, layers.stats_total, layers.stats_monthly,
-                               layers.gold_review, _all_ids(layers))
+                               layers.rated_rows, _all_ids(layers))
 
 
 def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner reply rate and latency per business and year, over gold reviews."""
-    return U.response_stats(Layers(spark, data_dir).accepted)
+    layers = Layers(spark, data_dir)
+    return layers.known(U.response_stats(layers.rated_rows))
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.config import apply_session_defaults, checkpoint_root
+from placelens.config import apply_session_defaults, checkpoint_partitioned, checkpoint_root
 from placelens.operators import places as P
 from placelens.operators import quality as Q
 from placelens.operators import reviews as R
@@ -79,7 +79,7 @@ class Layers:
         """``review_rows`` checkpointed once, for plans that read them twice
         (text scoring reads the words and joins the scores back); without it
         Spark would deduplicate the feed twice."""
-        return self.review_rows.checkpoint(eager=True)
+        return checkpoint_partitioned(self.review_rows)
 
     @cached_property
     def review(self) -> DataFrame:
@@ -126,17 +126,43 @@ class Layers:
     def gold_business(self) -> DataFrame:
         return Q.conform_business(self.business)
 
+    # Per-business results are aggregated (or cut to top-n) *before* they
+    # meet the place keys: rating checks are row-level, and whether a
+    # business is known is the same for all its reviews.  A place holding a
+    # large share of all reviews is then one partial row per task, never one
+    # task holding all its reviews behind a join.
+
+    @cached_property
+    def rated(self) -> DataFrame:
+        """Scored silver reviews whose rating passes the gold rule, with
+        calendar columns; not yet checked against the place keys."""
+        return U.with_calendar(self.review.where(Q.rating_in_range(F.col("rating"))))
+
+    @cached_property
+    def rated_rows(self) -> DataFrame:
+        """As ``rated`` but unscored, for views that do not read scores."""
+        return U.with_calendar(self.review_rows.where(Q.rating_in_range(F.col("rating"))))
+
+    def known(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose business is in the place feed."""
+        return df.join(self.business_ids, "business_id", "left_semi").select(*df.columns)
+
+    @cached_property
+    def monthly_partials(self) -> DataFrame:
+        parts = U.partials(self.rated, ["business_id", "year", "month"], with_dates=True)
+        return self.known(parts)
+
     @cached_property
     def stats_monthly(self) -> DataFrame:
-        return U.monthly_stats(self.accepted)
+        return U.stats_from_monthly_partials(self.monthly_partials)[0]
 
     @cached_property
     def stats_yearly(self) -> DataFrame:
-        return U.yearly_stats(self.accepted)
+        return U.stats_from_monthly_partials(self.monthly_partials)[1]
 
     @cached_property
     def stats_total(self) -> DataFrame:
-        return U.total_stats(self.accepted)
+        return U.stats_from_monthly_partials(self.monthly_partials)[2]
 
 
 def most_reviewed_business(reviews: DataFrame) -> str | None:

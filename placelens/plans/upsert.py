@@ -128,8 +128,11 @@ def refresh_monthly_stats(spark: SparkSession, root: str, business: DataFrame, m
     left out, as in gold)."""
     silver = read_table(spark, os.path.join(root, "review")).join(
         F.broadcast(months), MONTH_KEYS, "left_semi").select(*SILVER_REVIEW_COLUMNS)
-    accepted = U.with_calendar(Q.accepted_reviews(Q.route_reviews(silver, business)))
-    stats = U.monthly_stats(accepted)
+    rated = U.with_calendar(silver.where(Q.rating_in_range(F.col("rating"))))
+    keys = ["business_id", "year", "month"]
+    parts = U.partials(rated, keys)
+    known = business.select("business_id").distinct()
+    stats = U.finish(parts.join(known, "business_id", "left_semi").select(*parts.columns), keys)
     staging = Staging(spark)
     try:
         write_table(staging.stage(stats, "stats-monthly"), os.path.join(root, "stats_monthly"),
