@@ -18,6 +18,11 @@ def _read(fname: str) -> str:
         return f.read()
 
 
+def expand(text: str) -> str:
+    """Resolve ``{{name}}`` includes of shared definitions in any SQL text."""
+    return _expand(text)
+
+
 def _expand(text: str) -> str:
     pattern = re.compile(r"\{\{(\w+)\}\}")
     while pattern.search(text):  # includes may include others
