@@ -117,7 +117,8 @@ def gold_export_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:placelens_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     counts = []
-    for name in ("business", "category", "customer", "stats_total"):
+    from placelens.schemas import GOLD_TABLES
+    for name in GOLD_TABLES:  # parents first
         export_jdbc(read_table(spark, paths[name]), url, f"gold_{name}", props)
         n = spark.read.jdbc(url, f"gold_{name}", properties=props).count()
         counts.append((name, n))
