@@ -45,8 +45,3 @@ def mean_4(total_sum, n) -> Column:
     signed = F.when(s < 0, -q).otherwise(q)
     return F.when(k > 0, (signed / 10000).cast("decimal(5,4)"))
 
-
-def round_half_up(c, places: int) -> Column:
-    """Half-up rounding of a double through its shortest decimal text, which
-    is what Spark's ``round`` does."""
-    return F.round(_col(c), places)

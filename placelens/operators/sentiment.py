@@ -59,10 +59,6 @@ UNITS = 10 ** 8  # fixed-point scale of the rule arithmetic
 _WORD = r"[\p{L}\p{N}]+(?:['’][\p{L}]+)?"
 
 
-def _d(value: Decimal) -> Column:
-    return F.lit(value).cast(_DEC)
-
-
 def label_sentiment(score: Column, positive: float = POSITIVE_ABOVE,
                     negative: float = NEGATIVE_BELOW) -> Column:
     """Strictly above ``positive`` is positive, strictly below ``negative``

@@ -11,8 +11,6 @@ needed.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +77,3 @@ def landing_manifest_from_files(spark: SparkSession, path: str) -> DataFrame:
                                         F.max("file_size").alias("bytes"),
                                         F.max("landed_at").alias("landed_at"))
 
-
-def chunk_file_name(path: str) -> str:
-    return os.path.basename(path)
