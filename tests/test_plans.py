@@ -64,3 +64,24 @@ def test_top_n_windows_limit_before_the_shuffle(spark, sf001):
 def test_search_pages_with_a_top_k(spark, sf001):
     plan = physical(jobs.search_businesses(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_checkpoint_keeps_hash_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from placelens.config import checkpoint_partitioned
+    df = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id").alias("v")).repartition("k")
+    ck = checkpoint_partitioned(df)
+    assert ck._jdf.queryExecution().executedPlan().outputPartitioning().toString().startswith("hashpartitioning(k")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    agg = ck.groupBy("k").agg(F.sum("v"))
+    assert "Exchange" not in physical(agg)
+
+
+def test_cluster_settings_scale_with_input():
+    from placelens.config import cluster_settings
+    small = cluster_settings(10 * 1024 ** 3, 64)
+    large = cluster_settings(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
