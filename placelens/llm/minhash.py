@@ -88,7 +88,8 @@ def _sets(words: int, wanted: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch[passes(wanted, batch["id"].to_numpy())]
-            yield pd.DataFrame({"node": own["id"], "items": [shingles(t, words).view(np.int64) for t in own["text"]]})
+            items = [shingles(t, words).view(np.int64) for t in own["text"]]
+            yield pd.DataFrame({"node": own["id"].to_numpy(), "items": pd.Series(items, dtype=object)})
     return run
 
 
