@@ -23,7 +23,8 @@ SESSION_DEFAULTS = {
     # Split a skewed join partition (a place holding a large share of all
     # reviews) even when the aggregate above it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key is still one; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.compression.codec": "snappy",
 }
 
@@ -31,7 +32,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", app_name: str = "placelens",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs assume: UTC, AQE
-    with skew-join splitting, dynamic partition overwrite, and no web UI."""
+    with skew-join splitting, and no web UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     # Remove checkpoint files once the DataFrames that made them are gone.
@@ -112,7 +113,6 @@ def cluster_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores lie in [0, 1]; 18 decimal places keep a double's digits.
-SCORE_SUM_TYPE = "decimal(19,18)"
+# 18 decimal places keep a double's digits; ratings far outside 1 to 5 give
+# scores above 1.
+SCORE_SUM_TYPE = "decimal(24,18)"
 
 
 def _col(c) -> Column:
@@ -37,11 +38,12 @@ def score_sum(score) -> Column:
 
 def mean_4(total_sum, n) -> Column:
     """sum / n rounded half away from zero to 4 places, as decimal(5,4);
-    NULL when n is 0.  ``total_sum`` is an exact decimal sum."""
+    NULL when n is 0 or the mean is 10 or more.  ``total_sum`` is an exact
+    decimal sum."""
     s = _col(total_sum).cast("decimal(30,18)")
     k = _col(n).cast("long")
     num = F.abs(s) * F.lit(20000).cast("decimal(5,0)") + k.cast("decimal(20,0)")
     q = F.floor(num / (k * 2).cast("decimal(20,0)")).cast("decimal(30,0)")
     signed = F.when(s < 0, -q).otherwise(q)
-    return F.when(k > 0, (signed / 10000).cast("decimal(5,4)"))
+    return F.when(k > 0, (signed / 10000).try_cast("decimal(5,4)"))
 

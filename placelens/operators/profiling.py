@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.functions.json import json_object
 from placelens.functions.ranking import with_position
 from placelens.functions.text import CLOSED_MARKER, extract_city, strip_ws
 from placelens.sources.feeds import parse_feed_lines
@@ -54,9 +55,7 @@ def profile_places(places: DataFrame) -> DataFrame:
 
 
 def _json_objects(lines: DataFrame) -> DataFrame:
-    v = F.try_parse_json("line")
-    return (lines.withColumn("_v", v)
-            .where(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")))
+    return lines.withColumn("_v", json_object(F.col("line"))).where(F.col("_v").isNotNull())
 
 
 def nested_keys(lines: DataFrame) -> DataFrame:
@@ -113,7 +112,9 @@ def attribute_catalog(places: DataFrame) -> DataFrame:
         "section", strip_ws("v").alias("v")).where(F.col("v").isNotNull() & (F.col("v") != ""))
     pairs = values.distinct()
     lists = pairs.groupBy("section").agg(F.array_sort(F.collect_list("v")).alias("attribute_values"))
-    return lists.withColumn("value_count", F.size("attribute_values").cast("long"))
+    found = F.coalesce("attribute_values", F.array().cast("array<string>"))
+    return (entries.select("section").distinct().join(lists, "section", "left")
+            .select("section", found.alias("attribute_values"), F.size(found).cast("long").alias("value_count")))
 
 
 def category_frequencies(places: DataFrame) -> DataFrame:

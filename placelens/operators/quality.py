@@ -8,6 +8,8 @@ per-key results.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +50,23 @@ def conform_business(business: DataFrame) -> DataFrame:
     return conform(business, GOLD_BUSINESS_TYPES, GOLD_BUSINESS_DEFAULTS).select(*BUSINESS_COLUMNS)
 
 
+def _row_rules() -> dict[str, Column]:
+    """Gold rules that a review row breaks by itself."""
+    return {
+        "rating_range": ~rating_in_range(F.col("rating")),
+        "latency_size": ~fits(F.col("response_latency_hrs"), GOLD_REVIEW_TYPES["response_latency_hrs"]),
+        "time_range": F.col("time").isNull(),
+    }
+
+
+def row_accepted() -> Column:
+    """The row breaks no rule by itself; its business may still be unknown."""
+    return ~F.coalesce(reduce(Column.__or__, _row_rules().values()), F.lit(False))
+
+
 def route_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
     """Silver reviews with ``reasons``: the sorted names of broken rules
-    ('latency_size', 'orphan_business', 'rating_range'); empty for rows
+    ('latency_size', 'orphan_business', 'rating_range', 'time_range'); empty for rows
     accepted into gold.  Scores need no rule here: every scorer yields
     values in [0, 1], which always fit the gold decimal (``row_violations``
     still checks it), and leaving them out lets plans that do not read
@@ -62,9 +78,7 @@ def route_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
     joined = review.join(known, "business_id", "left")
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("_known").isNull(), F.lit("orphan_business")),
-        F.when(~rating_in_range(F.col("rating")), F.lit("rating_range")),
-        F.when(~fits(F.col("response_latency_hrs"), GOLD_REVIEW_TYPES["response_latency_hrs"]),
-               F.lit("latency_size")))))
+        *(F.when(broken, F.lit(name)) for name, broken in _row_rules().items()))))
     return joined.withColumn("reasons", reasons).drop("_known")
 
 

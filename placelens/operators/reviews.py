@@ -10,7 +10,7 @@ too and add no exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.text import clean_review_text, review_id
@@ -25,6 +25,11 @@ def keyed_reviews(reviews: DataFrame) -> DataFrame:
     return drop_unkeyed(reviews, REVIEW_KEYS)
 
 
+def review_time(millis: str = "time") -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999."""
+    return F.when(F.col(millis).between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
+
+
 def with_review_id(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("review_id", review_id("gmap_id", "user_id", "time"))
 
@@ -56,7 +61,7 @@ def shape_reviews(d: DataFrame) -> DataFrame:
         "review_id",
         F.col("gmap_id").alias("business_id"),
         F.col("user_id").alias("customer_id"),
-        F.timestamp_millis("time").alias("time"),
+        review_time().alias("time"),
         "rating",
         F.col("text_clean").alias("text"),
         F.col("resp").isNotNull().alias("has_response"),

@@ -63,8 +63,8 @@ def filter_businesses(business: DataFrame, county=None, city=None,
 
 def match_name(business: DataFrame, text: str) -> DataFrame:
     """Case-insensitive substring match on the name where '%' matches any
-    run and '_' one character."""
-    return business.where(F.col("name").ilike(f"%{text}%"))
+    run and '_' one character; a backslash is an ordinary one."""
+    return business.where(F.col("name").ilike("%" + text.replace("\\", "\\\\") + "%"))
 
 
 def search_businesses(business: DataFrame, category: DataFrame, field=None, county=None,

@@ -88,12 +88,12 @@ def confidence_to_score(df: DataFrame, class_col: str = "predicted_class",
 
 
 class RatingScorer:
-    """Scores no text: every row falls back to its star rating."""
+    """Scores every row by its star rating, with or without text."""
 
     name = "rating"
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("text_score", F.lit(None).cast("double"))
+        return rows.withColumn("text_score", rating_score(F.col("rating")))
 
 
 class LexiconScorer:

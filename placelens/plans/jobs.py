@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +128,15 @@ def gold_export_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- feeds and landing --------------------------------------------------------
 
+def _quarantine(parsed: DataFrame, out: str) -> None:
+    write_table(FD.quarantine(parsed), os.path.join(out, "quarantine"))
+
+
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.feed_validity(Layers(spark, data_dir).raw("feed_lines"))
+    """Validity of every landed line; malformed ones also go to a quarantine table."""
+    lines = Layers(spark, data_dir).raw("feed_lines")
+    _quarantine(FD.parse_feed_lines(lines), _out(spark, data_dir, "feed_parse"))
+    return FD.feed_validity(lines)
 
 
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,17 +160,24 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _out(spark, data_dir, "review_upsert")
     UP.init_review_state(spark, layers.reviews, root, layers.scorer)
     parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "review"))
+    _quarantine(parsed, root)
     months = UP.merge_reviews(spark, root, FD.valid_reviews(parsed), layers.scorer)
     UP.refresh_monthly_stats(spark, root, layers.business, months)
     return UP.read_silver(spark, root)
 
 
 def place_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business table after the landed place lines; it is written with the
+    category flags and the malformed lines."""
     layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, "place_upsert")
     parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "place"))
-    business, _ = UP.upsert_places(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"),
-                                   layers.raw("category_map"))
-    return business
+    _quarantine(parsed, out)
+    business, category = UP.upsert_places(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"),
+                                          layers.raw("category_map"))
+    write_table(business, os.path.join(out, "business"), sort_within=["business_id"])
+    write_table(category, os.path.join(out, "category"))
+    return read_table(spark, os.path.join(out, "business"))
 
 
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +236,9 @@ def gold_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = Layers(spark, data_dir)
-    return U.rollup_violations(layers.stats_monthly, layers.stats_yearly, layers.stats_total)
+    """Disagreements between the three rollups as they were written."""
+    paths = _publish(spark, data_dir, "rollup_consistency")
+    return U.rollup_violations(*(read_table(spark, paths[f"stats_{grain}"]) for grain in ("monthly", "yearly", "total")))
 
 
 def county_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,8 +367,11 @@ def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers, model, _, _ = _trained(spark, data_dir)
-    return TM.model_scores(model, layers.scoring_rows)
+    """Scores of the saved classifier; it is trained if none was saved yet."""
+    path = _out(spark, data_dir, "sentiment_model")
+    layers = Layers(spark, data_dir)
+    model = PipelineModel.load(path) if UP.table_exists(spark, path) else _trained(spark, data_dir)[1]
+    return TM.model_scores(model, layers.review_rows)
 
 
 def confidence_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,9 +416,14 @@ def business_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.business_detail(layers.business, layers.category, _all_ids(layers))
 
 
+def _sample_business(spark: SparkSession, data_dir: str) -> Layers:
+    """Layers that hold the reviews of the most reviewed business only."""
+    return Layers(spark, data_dir, business_id=most_reviewed_business(Layers(spark, data_dir).reviews))
+
+
 def list_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = Layers(spark, data_dir)
-    return S.list_reviews(layers.gold_review, most_reviewed_business(layers.reviews))
+    layers = _sample_business(spark, data_dir)
+    return S.list_reviews(layers.gold_review, layers.business_id)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,19 +444,18 @@ def lookup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = Layers(spark, data_dir)
-    return S.yearly_trend(layers.stats_yearly, most_reviewed_business(layers.reviews))
+    layers = _sample_business(spark, data_dir)
+    return S.yearly_trend(layers.stats_yearly, layers.business_id)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = Layers(spark, data_dir)
-    return S.monthly_trend(layers.stats_monthly, most_reviewed_business(layers.reviews))
+    layers = _sample_business(spark, data_dir)
+    return S.monthly_trend(layers.stats_monthly, layers.business_id)
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = Layers(spark, data_dir)
-    return S.trend_series(layers.stats_yearly, layers.stats_monthly,
-                          most_reviewed_business(layers.reviews), "all")
+    layers = _sample_business(spark, data_dir)
+    return S.trend_series(layers.stats_yearly, layers.stats_monthly, layers.business_id, "all")
 
 
 def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

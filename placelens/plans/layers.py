@@ -8,7 +8,6 @@ reviews at all).
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from placelens.operators import places as P
 from placelens.operators import quality as Q
 from placelens.operators import reviews as R
 from placelens.operators import rollups as U
-from placelens.operators.sentiment import LexiconScorer, RatingScorer, score_reviews
+from placelens.operators.sentiment import LexiconScorer, score_reviews
 from placelens.sources.tables import table
 
 
@@ -27,29 +26,24 @@ class Layers:
     """Raw, silver and gold tables of one input folder.
 
     ``scorer``: the text scorer for reviews; by default the lexicon scorer
-    over the folder's ``lexicon`` table, or rating-only scoring without one.
+    over the folder's ``lexicon`` table.  ``business_id``: keep only this
+    business's reviews, before they are deduplicated and scored.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, scorer=None):
+    def __init__(self, spark: SparkSession, data_dir: str, scorer=None, business_id: str | None = None):
         apply_session_defaults(spark)
         checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._scorer = scorer
+        self.business_id = business_id
 
     def raw(self, name: str) -> DataFrame:
         return table(self.spark, self.data_dir, name)
 
-    def has(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.data_dir, f"{name}.parquet"))
-
     @cached_property
     def scorer(self):
-        if self._scorer is not None:
-            return self._scorer
-        if self.has("lexicon"):
-            return LexiconScorer(self.raw("lexicon"))
-        return RatingScorer()
+        return self._scorer or LexiconScorer(self.raw("lexicon"))
 
     # raw feeds
     @property
@@ -58,7 +52,8 @@ class Layers:
 
     @property
     def reviews(self) -> DataFrame:
-        return self.raw("reviews")
+        reviews = self.raw("reviews")
+        return reviews if self.business_id is None else reviews.where(F.col("gmap_id") == self.business_id)
 
     # silver
     @cached_property
@@ -134,14 +129,14 @@ class Layers:
 
     @cached_property
     def rated(self) -> DataFrame:
-        """Scored silver reviews whose rating passes the gold rule, with
+        """Scored silver reviews that pass the gold rules for rows, with
         calendar columns; not yet checked against the place keys."""
-        return U.with_calendar(self.review.where(Q.rating_in_range(F.col("rating"))))
+        return U.with_calendar(self.review.where(Q.row_accepted()))
 
     @cached_property
     def rated_rows(self) -> DataFrame:
         """As ``rated`` but unscored, for views that do not read scores."""
-        return U.with_calendar(self.review_rows.where(Q.rating_in_range(F.col("rating"))))
+        return U.with_calendar(self.review_rows.where(Q.row_accepted()))
 
     def known(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose business is in the place feed."""

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelens.config import work_dir
@@ -33,11 +34,11 @@ MONTH_KEYS = ["year", "month"]
 
 
 def _month_of(df: DataFrame) -> DataFrame:
-    ts = F.timestamp_millis("time")
+    ts = R.review_time()
     return df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -87,17 +88,23 @@ def _write_review_partitions(spark, survivors: DataFrame, root: str, scorer, ove
 def _write_partitions(spark, staging: Staging, survivors: DataFrame, root: str, scorer, overwrite_all):
     state_path, silver_path = os.path.join(root, "review_state"), os.path.join(root, "review")
     staged = staging.stage(survivors, "review-state")
-    mode_all = overwrite_all or not _exists(spark, state_path)
-    writer_conf = "static" if mode_all else "dynamic"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", writer_conf)
-    try:
-        write_table(staged, state_path, partition_by=MONTH_KEYS)
-        scored = score_reviews(R.shape_reviews(staged), scorer).select(*SILVER_REVIEW_COLUMNS)
-        scored = scored.withColumn("year", F.year("time")).withColumn("month", F.month("time"))
-        write_table(staging.stage(scored, "review-silver"), silver_path,
-                    partition_by=MONTH_KEYS, sort_within=["business_id", "time"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    replace = overwrite_all or not table_exists(spark, state_path)
+    write_table(staged, state_path, partition_by=MONTH_KEYS, replace=replace)
+    scored = score_reviews(R.shape_reviews(staged), scorer).select(*SILVER_REVIEW_COLUMNS)
+    scored = scored.withColumn("year", F.year("time")).withColumn("month", F.month("time"))
+    write_table(staging.stage(scored, "review-silver"), silver_path,
+                partition_by=MONTH_KEYS, sort_within=["business_id", "time"], replace=replace)
+
+
+def in_months(months: DataFrame) -> Column:
+    """Condition on ``year`` and ``month`` with the values written out, so that
+    a scan opens only these partitions.  A table has few months for any size."""
+    by_year: dict[int | None, list[int | None]] = {}
+    for year, month in months.select(*MONTH_KEYS).distinct().collect():
+        by_year.setdefault(year, []).append(month)
+    year, month = map(F.col, MONTH_KEYS)
+    conditions = [year.isNull() if y is None else (year == y) & month.isin(found) for y, found in by_year.items()]
+    return reduce(Column.__or__, conditions, F.lit(False))
 
 
 def merge_reviews(spark: SparkSession, root: str, new_rows: DataFrame, scorer) -> DataFrame:
@@ -107,13 +114,12 @@ def merge_reviews(spark: SparkSession, root: str, new_rows: DataFrame, scorer) -
                     .withColumn("text_clean", R.clean_review_text("text")))
     months = new.select(*MONTH_KEYS).distinct().checkpoint(eager=True)
     state_path = os.path.join(root, "review_state")
-    if _exists(spark, state_path):
-        old = read_table(spark, state_path).join(F.broadcast(months), MONTH_KEYS, "left_semi")
+    if table_exists(spark, state_path):
+        old = read_table(spark, state_path).where(in_months(months))
         both = old.unionByName(new.select(*old.columns))
     else:
         both = new
-    survivors = R.dedupe_reviews(both.drop("review_id", "text_clean")).join(
-        F.broadcast(months), MONTH_KEYS, "left_semi")
+    survivors = R.dedupe_reviews(both.drop("review_id", "text_clean"))
     _write_review_partitions(spark, survivors, root, scorer)
     return months
 
@@ -126,17 +132,19 @@ def refresh_monthly_stats(spark: SparkSession, root: str, business: DataFrame, m
     """Recompute the monthly rollup partitions of the given months from the
     accepted silver reviews (rows of unknown businesses or bad ratings are
     left out, as in gold)."""
-    silver = read_table(spark, os.path.join(root, "review")).join(
-        F.broadcast(months), MONTH_KEYS, "left_semi").select(*SILVER_REVIEW_COLUMNS)
-    rated = U.with_calendar(silver.where(Q.rating_in_range(F.col("rating"))))
+    silver = read_table(spark, os.path.join(root, "review")).where(in_months(months)).select(*SILVER_REVIEW_COLUMNS)
+    rated = U.with_calendar(silver.where(Q.row_accepted()))
     keys = ["business_id", "year", "month"]
     parts = U.partials(rated, keys)
     known = business.select("business_id").distinct()
     stats = U.finish(parts.join(known, "business_id", "left_semi").select(*parts.columns), keys)
     staging = Staging(spark)
     try:
-        write_table(staging.stage(stats, "stats-monthly"), os.path.join(root, "stats_monthly"),
-                    partition_by=MONTH_KEYS)
+        path, staged = os.path.join(root, "stats_monthly"), staging.stage(stats, "stats-monthly")
+        write_table(staged, path, partition_by=MONTH_KEYS, replace=not table_exists(spark, path))
+        # A month that has lost its last accepted review keeps an empty partition.
+        for year, month in months.select(*MONTH_KEYS).where("year IS NOT NULL").distinct().join(staged, MONTH_KEYS, "left_anti").collect():
+            write_table(staged.drop(*MONTH_KEYS).limit(0), os.path.join(path, f"year={year}", f"month={month}"))
     finally:
         staging.clear()
 

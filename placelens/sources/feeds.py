@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placelens.functions.json import holds_types, json_object
 from placelens.functions.text import is_blank
 from placelens.schemas import PLACE_FEED_SCHEMA, REVIEW_FEED_SCHEMA
 
@@ -33,8 +34,11 @@ def parse_json(line: Column, feed: str) -> Column:
     return F.from_json(line, _with_corrupt(FEED_SCHEMAS[feed]), _OPTIONS)
 
 
-def line_is_valid(line: Column, parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & ~is_blank(line)
+def line_is_valid(line: Column, parsed: Column, feed: str) -> Column:
+    """The typed read alone would take a number for text, or text after the
+    object, so the types in the line itself are checked too."""
+    found = json_object(line)
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & found.isNotNull() & holds_types(found, FEED_SCHEMAS[feed])
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
@@ -49,8 +53,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             .withColumn("review", review)
             .withColumn("is_blank", is_blank(line))
             .withColumn("is_valid", F.coalesce(
-                F.when(F.col("feed") == "place", line_is_valid(line, F.col("place")))
-                 .when(F.col("feed") == "review", line_is_valid(line, F.col("review"))),
+                F.when(F.col("feed") == "place", line_is_valid(line, F.col("place"), "place"))
+                 .when(F.col("feed") == "review", line_is_valid(line, F.col("review"), "review")),
                 F.lit(False))))
 
 
@@ -88,7 +92,7 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")))
     parsed = raw.select("line", "file_name", parse_json(F.col("line"), feed).alias("p"))
-    valid = parsed.where(line_is_valid(F.col("line"), F.col("p")))
+    valid = parsed.where(F.coalesce(line_is_valid(F.col("line"), F.col("p"), feed), F.lit(False)))
     fields = [F.col("p")[f.name].alias("misc" if f.name == "MISC" else f.name)
               for f in FEED_SCHEMAS[feed].fields]
     return valid.select(*fields, "file_name")

@@ -49,7 +49,7 @@ def land_feed(lines: DataFrame, dst: str, target_bytes: int = DEFAULT_TARGET_BYT
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under a landing folder with their line counts and sizes, read
     back from the files themselves."""
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.octet_length("value") + 1).cast("long").alias("b"))
     return raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"), F.sum("b").alias("bytes"))
@@ -69,7 +69,7 @@ def landing_manifest(lines: DataFrame) -> DataFrame:
 
 def landing_manifest_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed files listed from storage: name, size on disk and line count."""
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("landed_at"))

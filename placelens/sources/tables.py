@@ -18,8 +18,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> None:
-    """Overwrite a Parquet table, optionally partitioned and with rows sorted
+                sort_within: list[str] | None = None, replace: bool = True) -> None:
+    """Overwrite a Parquet table (or, without ``replace``, only the partitions
+    that ``df`` has rows for), optionally partitioned and with rows sorted
     inside each file (so row-group statistics can skip data on lookups).
 
     Partitioned writes carry a ``rebalance`` hint on the partition columns:
@@ -32,7 +33,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         # The writer groups rows by partition columns; sort by them first so
         # the requested order survives inside each file.
         df = df.sortWithinPartitions(*(list(partition_by or []) + list(sort_within)))
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
