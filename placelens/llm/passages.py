@@ -20,7 +20,7 @@ from placelens.llm.storage import keep
 
 #: A passage of 50 words has some 300 bytes; the chunks at its ends differ,
 #: so that a run of this many equal bytes stands for it.
-MIN_BYTES = 80
+MIN_BYTES = 100
 _CUT_BITS = 5
 _WINDOW = 16
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
