@@ -23,6 +23,8 @@ CELLS = 24
 GROWTH = 4
 _WORDS_PER_PARAGRAPH = 8
 _CHECK = np.uint64(0xC2B2AE3D27D4EB4F)
+_BITS, _THIRDS = np.array([[0], [21], [42]], np.uint64), np.array([[0], [1], [2]], np.uint64)
+_MINUS = np.uint64(2 ** 64 - 1)
 
 
 def paragraphs(text: str | None) -> np.ndarray:
@@ -43,19 +45,19 @@ def paragraphs(text: str | None) -> np.ndarray:
     return mixed(found + repetition.astype(np.uint64) * _CHECK)
 
 
-def _cells(keys: np.ndarray, size: int) -> np.ndarray:
-    """Three cells for each key, one in each third of the table."""
-    third = np.uint64(size // 3)
-    return np.stack([(mixed(keys + np.uint64(i)) % third + np.uint64(i) * third).astype(np.int64) for i in range(3)])
+def _check(keys: np.ndarray) -> np.ndarray:
+    return (keys ^ (keys >> np.uint64(29))) * _CHECK
 
 
-def table(keys: np.ndarray, size: int = CELLS) -> np.ndarray:
-    """Rows count, sum of keys and sum of key checks by cell."""
+def table(keys: np.ndarray, size: int = CELLS, signs: np.ndarray | None = None) -> np.ndarray:
+    """Rows count, sum of keys and sum of key checks by cell.  A key goes to one
+    cell in each third of the table; its digest is random enough to say which."""
+    signs = np.ones(len(keys), np.uint64) if signs is None else signs
+    third = np.uint64(size // 3)
+    places = (((keys >> _BITS) & np.uint64(2 ** 21 - 1)) % third + _THIRDS * third).astype(np.int64).ravel()
     cells = np.zeros((3, size), np.uint64)
-    for place in _cells(keys, size):
-        np.add.at(cells[0], place, np.uint64(1))
-        np.add.at(cells[1], place, keys)
-        np.add.at(cells[2], place, mixed(keys ^ _CHECK))
+    for row, values in zip(cells, (signs, keys * signs, _check(keys) * signs)):
+        np.add.at(row, places, np.concatenate([values] * 3))
     return cells
 
 
@@ -63,20 +65,24 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     """The keys only in the first and only in the second version, or None if
     the table is too small for them."""
     rest, size = difference.copy(), difference.shape[1]
-    found = [], []
-    while rest.any():
-        progress = False
-        for side, sign in enumerate((np.uint64(1), np.uint64(2 ** 64 - 1))):
-            single = np.flatnonzero(rest[0] == sign)
-            keys = rest[1, single] * sign
-            keys = np.unique(keys[mixed(keys ^ _CHECK) == rest[2, single] * sign])
-            if len(keys):
-                rest -= table(keys, size) * sign
-                found[side].append(keys)
-                progress = True
-        if not progress:
+    found, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for _ in range(size):
+        if not rest.any():
+            keys, signs = np.concatenate(found), np.concatenate(sides)
+            return keys[signs == 1], keys[signs != 1]
+        count = rest[0]
+        single = np.flatnonzero((count == 1) | (count == _MINUS))
+        signs = count[single]
+        keys = rest[1, single] * signs
+        right = _check(keys) == rest[2, single] * signs
+        keys, first = np.unique(keys[right], return_index=True)
+        if not len(keys):
             return None
-    return tuple(np.concatenate([np.zeros(0, np.uint64), *keys]) for keys in found)
+        signs = signs[right][first]
+        rest -= table(keys, size, signs)
+        found.append(keys)
+        sides.append(signs)
+    return None
 
 
 def differing(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
