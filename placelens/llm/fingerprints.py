@@ -11,6 +11,7 @@ is the text's fingerprint.
 from __future__ import annotations
 
 import base64
+import functools
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from placelens.llm.shingles import as_bytes, mixed, range_hashes, word_ranges
 
 CELLS = 24
-GROWTH = 4
+GROWTH = 2
 _WORDS_PER_PARAGRAPH = 8
 _CHECK = np.uint64(0xC2B2AE3D27D4EB4F)
 _BITS, _THIRDS = np.array([[0], [21], [42]], np.uint64), np.array([[0], [1], [2]], np.uint64)
@@ -86,10 +87,13 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
 
 
 def differing(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests only in ``a`` and only in ``b``, with as large a table as needed."""
+    """The digests only in ``a`` and only in ``b``.  The fingerprints' own
+    tables are tried first.  Where they fail, their counts tell about how many
+    digests differ, and so how large the next table must be."""
     size = CELLS
-    while (found := peel(table(a, size) - table(b, size))) is None:
-        size *= GROWTH
+    while (found := peel(rest := table(a, size) - table(b, size))) is None:
+        differ = int((rest[0].view(np.int64) ** 2).sum()) // 3
+        size = 3 * max(size * GROWTH // 3, differ * GROWTH // 3)
     return found
 
 
@@ -114,9 +118,9 @@ def compare_versions(df: DataFrame, text: str, others: list[str], into: str = "v
 
     @F.pandas_udf(schema)
     def compare(*texts: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, recent = [], functools.lru_cache(8)(paragraphs)  # one row's version may be the next row's text
         for values in zip(*texts):
-            own, *versions = map(paragraphs, values)
+            own, *versions = map(recent, values)
             rows.append([fingerprint(own), *(x for other in versions for x in (fingerprint(other), likeness(own, other)))])
         return pd.DataFrame(rows, columns=names)
 
