@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.sizing import broadcast_if_small
-from placelens.functions.text import CLOSED_MARKER, encode_hours, extract_zip, is_blank
+from placelens.functions.text import CLOSED_MARKER, encode_hours, extract_zip, is_blank, strip_ws
 from placelens.schemas import BUSINESS_COLUMNS, GROUPS, UNCATEGORIZED
 
 
@@ -64,6 +64,14 @@ def locate(places: DataFrame, zips: DataFrame, address_col: str = "address") ->
     return with_zip.join(lookup, "zip", "left")
 
 
+def price_levels(places: DataFrame, zips: DataFrame) -> DataFrame:
+    """(business_id, price_level, county) per place key.  A price that is not
+    one to four dollar signs gives a NULL level."""
+    price = strip_ws("price")
+    return locate(dedupe_places(drop_unkeyed(places, ["gmap_id"])), zips).select(
+        F.col("gmap_id").alias("business_id"), F.when(price.rlike(r"^[$]{1,4}$"), price).alias("price_level"), "county")
+
+
 def mapping_pairs(category_map: DataFrame) -> DataFrame:
     """Distinct (original_category, assigned_group) pairs with both parts
     non-NULL and not blank; values kept exactly as stored."""

@@ -151,3 +151,15 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     pk = parent_key or key
     parents = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(key)).distinct()
     return counts.join(parents, key, "left_anti")
+
+
+def reference_check(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row: child_rows, orphan_rows (whose value of ``column`` is no ``key``
+    of the parent; NULL is no orphan) and orphan_keys, the distinct such values.
+    Rows are counted per value first, so a frequent value is joined once."""
+    values = child.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    keys = parent.select(F.col(key).alias("value")).distinct().withColumn("known", F.lit(True))
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return values.join(keys, "value", "left").agg(
+        total("n").alias("child_rows"), total(F.when(orphan, F.col("n"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"))

@@ -135,17 +135,42 @@ def county_stats(review: DataFrame, business: DataFrame) -> DataFrame:
     return finish(merge_partials(located, ["county", "year"]), ["county", "year"])
 
 
+def group_flags(category: DataFrame) -> DataFrame:
+    """(business_id, group_flag): one row per flag that is true for a business."""
+    return category.select("business_id", F.explode(F.array(*[
+        F.when(F.col(flag), F.lit(flag)) for _, flag in GROUPS])).alias("group_flag")) \
+        .where(F.col("group_flag").isNotNull())
+
+
 def group_stats(review: DataFrame, category: DataFrame) -> DataFrame:
     """Yearly measures by category group flag; a review counts once under
     every flag that is true for its business."""
     parts = partials(_ensure_calendar(review), ["business_id", "year"])
-    flags = category.select("business_id", F.explode(F.array(*[
-        F.when(F.col(flag), F.lit(flag)) for _, flag in GROUPS])).alias("group_flag")) \
-        .where(F.col("group_flag").isNotNull())
-    tagged = parts.join(flags, "business_id")
+    tagged = parts.join(group_flags(category), "business_id")
     return finish(merge_partials(tagged, ["group_flag", "year"]), ["group_flag", "year"])
 
 
+def group_trend(review: DataFrame, category: DataFrame) -> DataFrame:
+    """Yearly reviews, mean star rating (2 places, half up) and mean sentiment
+    by category group flag.  Means are over reviews; NULLs are skipped."""
+    sums = ["total_reviews", "score_sum", "score_n", "rating_sum", "rating_n"]
+    parts = _ensure_calendar(review).groupBy("business_id", "year").agg(
+        F.count(F.lit(1)).alias("total_reviews"), score_sum("sentiment_score").alias("score_sum"),
+        F.count("sentiment_score").alias("score_n"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_n"))
+    merged = parts.join(group_flags(category), "business_id").groupBy("group_flag", "year").agg(*[F.sum(c).alias(c) for c in sums])
+    mean_rating = pct_2("rating_sum", F.col("rating_n") * 100)  # a share of 100 per rating is the mean
+    return merged.select("group_flag", "year", "total_reviews", mean_rating.cast("decimal(3,2)").alias("avg_rating"),
+                         mean_4("score_sum", "score_n").alias("avg_sentiment"))
+
+
+def price_stats(review: DataFrame, levels: DataFrame) -> DataFrame:
+    """Reviews and mean sentiment per price level and county (each may be NULL)
+    for businesses with their ``price_level`` and ``county``."""
+    keys = ["price_level", "county"]
+    located = partials(review, ["business_id"]).join(levels, "business_id")
+    return finish(merge_partials(located, keys), keys).select(*keys, "total_reviews", "avg_sentiment")
+
+
 def distinct_reviewers(review: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct reviewers per business and year (HyperLogLog++,
     relative standard error ``rsd``)."""

@@ -12,6 +12,7 @@ seen in the feeds, unknown ones included.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate
 from placelens.plans import gold as G
 from placelens.plans import upsert as UP
 from placelens.plans.layers import Layers, most_reviewed_business
+from placelens.schemas import FOREIGN_KEYS
 from placelens.sources import feeds as FD
 from placelens.sources import landing as LD
 from placelens.sources.mapping import read_mapping, write_mapping_document
@@ -251,6 +253,18 @@ def group_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.group_stats(layers.rated, layers.category)
 
 
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How star ratings and sentiment of each category group develop by year."""
+    layers = Layers(spark, data_dir)
+    return U.group_trend(layers.rated, layers.category)
+
+
+def price_level_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pricier places are reviewed, by county."""
+    layers = Layers(spark, data_dir)
+    return U.price_stats(layers.rated, P.price_levels(layers.places, layers.raw("zip_codes")))
+
+
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     return layers.known(U.distinct_reviewers(layers.rated))
@@ -282,6 +296,19 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.orphans(layers.reviews, layers.places, "gmap_id", count_name="review_rows")
 
 
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans of every foreign key: the silver tables before gold rejects any
+    row, and the published rollups."""
+    gold = _publish(spark, data_dir, "foreign_key_check")
+    silver = os.path.join(_out(spark, data_dir, "foreign_key_check"), "silver")
+    tables = {name: read_table(spark, os.path.join(silver, name)) for name in ("business", "category", "customer", "review")}
+    tables |= {name: read_table(spark, gold[name]) for name in ("stats_monthly", "stats_yearly", "stats_total")}
+    checks = [Q.reference_check(tables[child], column, tables[parent], column).select(
+        F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+        "child_rows", "orphan_rows", "orphan_keys") for child, column, parent in FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, checks)
+
+
 # --- profiling ----------------------------------------------------------------
 
 def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,8 @@ GOLD_REVIEW_TYPES = {
 # Gold table names in write order: parents before children.
 GOLD_TABLES = ["business", "category", "customer", "review",
                "stats_monthly", "stats_yearly", "stats_total"]
+
+# Child table, its column and the parent table with that key.
+FOREIGN_KEYS = [("category", "business_id", "business"), ("review", "business_id", "business"), ("review", "customer_id", "customer"),
+                ("stats_monthly", "business_id", "business"), ("stats_yearly", "business_id", "business"),
+                ("stats_total", "business_id", "business")]
