@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.llm.shingles import as_bytes, mixed, range_hashes, word_ranges
+from placelens.llm.shingles import as_bytes, distinct, mixed, range_hashes, word_ranges
 
 CELLS = 24
 GROWTH = 2
@@ -120,7 +120,7 @@ def peel(cells: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         order = np.lexsort((keys, owners))
         order = order[_first(owners[order], keys[order])]
         found.append((owners[order], keys[order], signs[order]))
-        touched = np.unique(_add(rest, sizes, owners[order], keys[order], signs[order] * _MINUS))
+        touched = distinct(_add(rest, sizes, owners[order], keys[order], signs[order] * _MINUS))
     return *map(np.concatenate, zip(*found)), np.logical_or.reduceat(rest.any(0), np.cumsum(sizes) - sizes)
 
 

@@ -20,6 +20,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; on whole numbers much faster than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 @functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2 ** 64."""
@@ -74,4 +82,4 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     """The sorted distinct shingles of so many words.  A shorter text is one
     shingle, one without words has none."""
     hashes = word_hashes(text)
-    return np.unique(windows(hashes, min(words, len(hashes)))) if len(hashes) else hashes
+    return distinct(windows(hashes, min(words, len(hashes)))) if len(hashes) else hashes

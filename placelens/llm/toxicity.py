@@ -19,11 +19,18 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.llm.shingles import distinct
+from placelens.llm.storage import keep
+
 #: Labelled texts the classifier learns from, drawn by a hash of their id;
 #: more do not make it better, and all of them fit a few tasks.
 MAX_TRAINING_TEXTS = 20_000
+#: Tasks of each training step.  Training takes many short steps over the few
+#: texts drawn, which must not have as many tasks as the whole corpus.
+TRAINING_TASKS = 12
 SIZES = (3, 4, 5, 6)
 BUCKET_BITS = 20
+BLOCKS = 64
 FEATURES = 4096
 _FACTOR, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
@@ -51,18 +58,26 @@ def ngram_buckets(text: str | None) -> np.ndarray:
 def score(text: str | None, model: Model) -> float:
     """Probability that the text is toxic."""
     buckets = ngram_buckets(text)
-    known = np.unique(buckets[model.weights[buckets] != 0])
+    known = distinct(buckets[model.weights[buckets] != 0])
     return float(1 / (1 + np.exp(-model.intercept - model.weights[known].sum())))
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts that hold each bucket, by label; one partial count per task."""
+    """Texts that hold each bucket, by label; one partial count per task, in
+    blocks of neighbouring buckets."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            counts[label][np.unique(ngram_buckets(text))] += 1
-    seen = np.flatnonzero(counts.sum(0) > 0)
-    yield pd.DataFrame({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
+            counts[label][distinct(ngram_buckets(text))] += 1
+    clean, toxic = counts.reshape(2, BLOCKS, -1)
+    yield pd.DataFrame({"block": range(BLOCKS), "clean": [c.tobytes() for c in clean], "toxic": [c.tobytes() for c in toxic]})
+
+
+def _summed(parts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one block over all tasks, for buckets of at least three texts."""
+    clean, toxic = (np.sum([np.frombuffer(part, np.int32) for part in parts[side]], axis=0) for side in ("clean", "toxic"))
+    often = np.flatnonzero(clean + toxic > 2)
+    return pd.DataFrame({"bucket": parts["block"].iloc[0] * len(clean) + often, "clean": clean[often], "toxic": toxic[often]})
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -73,8 +88,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     nothing can be learnt, and every score is the share of toxic labels."""
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("label"))
     drawn = known.orderBy(F.xxhash64(key), key).limit(max_texts)
-    texts = documents.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key).select("text", "label")
-    sizes = dict(drawn.groupBy("label").count().collect())
+    texts = keep(documents.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key).select("text", "label").repartition(TRAINING_TASKS))
+    sizes = dict(texts.groupBy("label").count().collect())
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     weights = np.zeros(1 << BUCKET_BITS)
     if not n_clean or not n_toxic:
@@ -83,12 +98,12 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     toxic, clean = F.col("toxic"), F.col("clean")
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
-    counts = texts.mapInPandas(_counts, "bucket int, clean long, toxic long").groupBy("bucket").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = texts.mapInPandas(_counts, "block int, clean binary, toxic binary").groupBy("block").applyInPandas(
+        _summed, "bucket int, clean long, toxic long")
     # The n-grams whose share differs most for its standard error.
     pooled = (toxic + clean) / (n_toxic + n_clean)
     contrast = F.abs(toxic / n_toxic - clean / n_clean) / F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean) + 1e-9)
-    chosen = counts.where(toxic + clean > 2).select("bucket", ratio.alias("ratio"), contrast.alias("contrast")).orderBy(
+    chosen = counts.select("bucket", ratio.alias("ratio"), contrast.alias("contrast")).orderBy(
         F.desc("contrast"), "bucket").limit(FEATURES).toPandas()
     if chosen.empty:
         return Model(weights, float(np.log(n_toxic / n_clean)))
@@ -98,8 +113,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     @F.udf(VectorUDT())
     def features(value):
-        own = np.unique(place[ngram_buckets(value)])
-        own = own[own >= 0]
+        own = place[ngram_buckets(value)]
+        own = distinct(own[own >= 0])
         return SparseVector(len(ratios), own, ratios[own])
 
     rows = texts.select(features("text").alias("features"), F.col("label").cast("double").alias("label"))
