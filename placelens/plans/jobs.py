@@ -164,7 +164,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "review"))
     _quarantine(parsed, root)
     months = UP.merge_reviews(spark, root, FD.valid_reviews(parsed), layers.scorer)
-    UP.refresh_monthly_stats(spark, root, layers.business, months)
+    UP.refresh_stats(spark, root, layers.business, months)
     return UP.read_silver(spark, root)
 
 

@@ -128,25 +128,39 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, os.path.join(root, "review")).select(*SILVER_REVIEW_COLUMNS)
 
 
-def refresh_monthly_stats(spark: SparkSession, root: str, business: DataFrame, months: DataFrame) -> None:
-    """Recompute the monthly rollup partitions of the given months from the
-    accepted silver reviews (rows of unknown businesses or bad ratings are
-    left out, as in gold)."""
+def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, keys: list[str], changed: DataFrame) -> None:
+    """Write the ``changed`` partitions of a table, whose new rows are ``df``.
+    One without rows, such as a month that lost its last review, becomes empty."""
+    write_table(df, path, partition_by=keys, replace=not table_exists(spark, path))
+    emptied = changed.select(*keys).where("year IS NOT NULL").distinct().join(df.select(*keys).distinct(), keys, "left_anti")
+    for row in emptied.collect():
+        write_table(df.drop(*keys).limit(0), os.path.join(path, *[f"{key}={row[key]}" for key in keys]))
+
+
+def refresh_stats(spark: SparkSession, root: str, business: DataFrame, months: DataFrame) -> None:
+    """Bring the monthly, yearly and lifetime rollups up to date after a change
+    in the given months.
+
+    Only the accepted silver reviews of these months are read (rows of unknown
+    businesses or bad ratings are left out, as in gold).  Their sums are kept
+    per business and month, and the coarser rollups add these up."""
+    years = [year for year, in months.select("year").where("year IS NOT NULL").distinct().collect()]
+    if not years:
+        return
     silver = read_table(spark, os.path.join(root, "review")).where(in_months(months)).select(*SILVER_REVIEW_COLUMNS)
-    rated = U.with_calendar(silver.where(Q.row_accepted()))
-    keys = ["business_id", "year", "month"]
-    parts = U.partials(rated, keys)
+    parts = U.partials(U.with_calendar(silver.where(Q.row_accepted())), ["business_id", *MONTH_KEYS], with_dates=True)
     known = business.select("business_id").distinct()
-    stats = U.finish(parts.join(known, "business_id", "left_semi").select(*parts.columns), keys)
+    path = lambda name: os.path.join(root, name)
     staging = Staging(spark)
     try:
-        path, staged = os.path.join(root, "stats_monthly"), staging.stage(stats, "stats-monthly")
-        write_table(staged, path, partition_by=MONTH_KEYS, replace=not table_exists(spark, path))
-        # A month that has lost its last accepted review keeps an empty partition.
-        for year, month in months.select(*MONTH_KEYS).where("year IS NOT NULL").distinct().join(staged, MONTH_KEYS, "left_anti").collect():
-            write_table(staged.drop(*MONTH_KEYS).limit(0), os.path.join(path, f"year={year}", f"month={month}"))
+        staged = staging.stage(parts.join(known, "business_id", "left_semi"), "stats-partials")
+        _replace_partitions(spark, staged, path("stats_partials"), MONTH_KEYS, months)
+        _replace_partitions(spark, U.stats_from_monthly_partials(staged)[0], path("stats_monthly"), MONTH_KEYS, months)
     finally:
         staging.clear()
+    kept = read_table(spark, path("stats_partials"))
+    _replace_partitions(spark, U.stats_from_monthly_partials(kept.where(F.col("year").isin(years)))[1], path("stats_yearly"), ["year"], months)
+    write_table(U.stats_from_monthly_partials(kept)[2], path("stats_total"))
 
 
 def read_monthly_stats(spark: SparkSession, root: str) -> DataFrame:

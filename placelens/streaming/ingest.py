@@ -5,8 +5,8 @@ would drop valid rows.  State therefore lives in tables, not in the stream:
 each micro-batch (one landed file, ``maxFilesPerTrigger=1``) is parsed,
 its malformed lines are written to a quarantine partition named by the
 batch id, and its valid rows are merged into the partitioned silver tables
-(see ``placelens.plans.upsert``), after which the monthly rollup partitions
-it touched are rebuilt.  Progress is checkpointed; a restarted query resumes
+(see ``placelens.plans.upsert``), after which the monthly, yearly and
+lifetime rollups are brought up to date.  Progress is checkpointed; a restarted query resumes
 after the last committed batch, and a replayed batch rewrites the same
 partitions with the same rows.
 """
@@ -44,7 +44,7 @@ def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataF
             return
         months = upsert.merge_reviews(spark, root, rows, scorer)
         if business is not None:
-            upsert.refresh_monthly_stats(spark, root, business, months)
+            upsert.refresh_stats(spark, root, business, months)
     return handle
 
 

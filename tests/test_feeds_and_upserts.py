@@ -7,12 +7,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from placelens.operators.sentiment import RatingScorer
 from placelens.operators import reviews as R
+from placelens.operators.quality import row_accepted
+from placelens.operators.rollups import monthly_stats, total_stats, yearly_stats
+from placelens.operators.sentiment import RatingScorer
 from placelens.plans import gold as G
 from placelens.plans import upsert as UP
 from placelens.sources import feeds as FD
 from placelens.sources import landing as LD
+from placelens.sources.tables import read_table
 from placelens.streaming.ingest import LANDING_SCHEMA, ingest_reviews
 
 T0 = dt.datetime(2021, 11, 2, 12, 0, 0)
@@ -96,6 +99,31 @@ def test_review_merge_is_a_batch_rebuild_and_idempotent(spark):
     assert again == before
 
 
+def test_rollups_after_a_merge_equal_a_rebuild(spark):
+    root = tempfile.mkdtemp(prefix="rollups-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    # Made-up reviews.  The second one is scraped again with a rating that is not accepted, so its month and year lose their only review.
+    base = spark.createDataFrame([
+        ("u1", "A", 1609459200000, 3, "ok", "g1", None),
+        ("u2", "B", 1300000000000, 1, "bad", "g1", None),
+        ("u3", "C", 1612137600000, 5, "fine", "g2", None),
+    ], REVIEW_DDL)
+    new = spark.createDataFrame([
+        ("u2", "B", 1300000000000, 6, "bad, as I said", "g1", None),
+        ("u4", "D", 1609459200000, 4, "good", "g1", None),
+        ("u5", "E", 1609459200000, 4, "good", "unknown", None),
+    ], REVIEW_DDL)
+    business, scorer = spark.createDataFrame([("g1",), ("g2",)], "business_id string"), RatingScorer()
+    UP.init_review_state(spark, base, root, scorer)
+    UP.refresh_stats(spark, root, business, read_table(spark, f"{root}/review").select("year", "month").distinct())
+    assert read_table(spark, f"{root}/stats_yearly").count() == 3
+    for _ in range(2):
+        UP.refresh_stats(spark, root, business, UP.merge_reviews(spark, root, new, scorer))
+        accepted = UP.read_silver(spark, root).where(row_accepted()).join(business, "business_id", "left_semi")
+        for name, rebuilt in (("monthly", monthly_stats(accepted)), ("yearly", yearly_stats(accepted)), ("total", total_stats(accepted))):
+            kept = read_table(spark, f"{root}/stats_{name}").select(*rebuilt.columns)
+            assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rebuilt.collect())) and kept.count() == 2
+
+
 def test_stream_equals_batch_and_replay_changes_nothing(spark):
     base_dir = tempfile.mkdtemp(prefix="stream-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     landing = os.path.join(base_dir, "landing")
