@@ -128,13 +128,12 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, os.path.join(root, "review")).select(*SILVER_REVIEW_COLUMNS)
 
 
-def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, keys: list[str], changed: DataFrame) -> None:
-    """Write the ``changed`` partitions of a table, whose new rows are ``df``.
-    One without rows, such as a month that lost its last review, becomes empty."""
-    write_table(df, path, partition_by=keys, replace=not table_exists(spark, path))
-    emptied = changed.select(*keys).where("year IS NOT NULL").distinct().join(df.select(*keys).distinct(), keys, "left_anti")
-    for row in emptied.collect():
-        write_table(df.drop(*keys).limit(0), os.path.join(path, *[f"{key}={row[key]}" for key in keys]))
+def _replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame) -> None:
+    """Write the given months of a table, whose new rows are ``df``.  A month
+    without rows, which may have lost its last review, becomes empty."""
+    write_table(df, path, partition_by=MONTH_KEYS, replace=not table_exists(spark, path))
+    for year, month in months.select(*MONTH_KEYS).where("year IS NOT NULL").distinct().join(df, MONTH_KEYS, "left_anti").collect():
+        write_table(df.drop(*MONTH_KEYS).limit(0), os.path.join(path, f"year={year}", f"month={month}"))
 
 
 def refresh_stats(spark: SparkSession, root: str, business: DataFrame, months: DataFrame) -> None:
@@ -144,8 +143,7 @@ def refresh_stats(spark: SparkSession, root: str, business: DataFrame, months: D
     Only the accepted silver reviews of these months are read (rows of unknown
     businesses or bad ratings are left out, as in gold).  Their sums are kept
     per business and month, and the coarser rollups add these up."""
-    years = [year for year, in months.select("year").where("year IS NOT NULL").distinct().collect()]
-    if not years:
+    if months.where("year IS NOT NULL").isEmpty():
         return
     silver = read_table(spark, os.path.join(root, "review")).where(in_months(months)).select(*SILVER_REVIEW_COLUMNS)
     parts = U.partials(U.with_calendar(silver.where(Q.row_accepted())), ["business_id", *MONTH_KEYS], with_dates=True)
@@ -154,19 +152,18 @@ def refresh_stats(spark: SparkSession, root: str, business: DataFrame, months: D
     staging = Staging(spark)
     try:
         staged = staging.stage(parts.join(known, "business_id", "left_semi"), "stats-partials")
-        _replace_partitions(spark, staged, path("stats_partials"), MONTH_KEYS, months)
-        _replace_partitions(spark, U.stats_from_monthly_partials(staged)[0], path("stats_monthly"), MONTH_KEYS, months)
+        _replace_months(spark, staged, path("stats_partials"), months)
     finally:
         staging.clear()
     kept = read_table(spark, path("stats_partials"))
-    _replace_partitions(spark, U.stats_from_monthly_partials(kept.where(F.col("year").isin(years)))[1], path("stats_yearly"), ["year"], months)
-    write_table(U.stats_from_monthly_partials(kept)[2], path("stats_total"))
+    _, yearly, total = U.stats_from_monthly_partials(kept)
+    write_table(yearly, path("stats_yearly"))
+    write_table(total, path("stats_total"))
 
 
 def read_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
-    cols = ["business_id", "year", "month", "total_reviews", "positive_count", "neutral_count",
-            "negative_count", "positive_pct", "neutral_pct", "negative_pct", "avg_sentiment"]
-    return read_table(spark, os.path.join(root, "stats_monthly")).select(*cols)
+    """The monthly rollup, from the sums kept by ``refresh_stats``."""
+    return U.stats_from_monthly_partials(read_table(spark, os.path.join(root, "stats_partials")))[0]
 
 
 def latest_place_lines(valid_places: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def test_rollups_after_a_merge_equal_a_rebuild(spark):
         UP.refresh_stats(spark, root, business, UP.merge_reviews(spark, root, new, scorer))
         accepted = UP.read_silver(spark, root).where(row_accepted()).join(business, "business_id", "left_semi")
         for name, rebuilt in (("monthly", monthly_stats(accepted)), ("yearly", yearly_stats(accepted)), ("total", total_stats(accepted))):
-            kept = read_table(spark, f"{root}/stats_{name}").select(*rebuilt.columns)
+            kept = UP.read_monthly_stats(spark, root) if name == "monthly" else read_table(spark, f"{root}/stats_{name}")
             assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rebuilt.collect())) and kept.count() == 2
 
 
