@@ -55,8 +55,10 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
     """(key, start, end, first_id, kept): each passage that another document
-    holds too, in bytes of the UTF-8 text.  ``first_id`` is the smallest key
-    that holds its chunks, and ``kept`` marks the passages of that document.
+    holds too, in bytes of the UTF-8 text.  A passage of at least ``min_bytes``
+    comes in one part for each ``first_id``, the smallest key that holds the
+    part's chunks, and ``kept`` marks the parts of that document.  So each text
+    stays in one document when all parts that are not kept are removed.
 
     Keys are whole numbers; rows without one, and NULL or empty texts, have no
     passages.  Rows that repeat a key count as one document."""
@@ -64,12 +66,15 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     chunks = keep(texts.mapInPandas(_chunks, "id long, start int, end int, digest long").where("end > start"))
     repeated = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     found = chunks.join(repeated, "digest").select("id", "start", "end", "first").distinct()
-    # Chunks that follow each other without a gap form one passage.
+    # Chunks that follow each other without a gap form one passage, and those of them with one first document a part.
     order = Window.partitionBy("id").orderBy("start", "end")
-    breaks = F.when(F.col("start") == F.lag("end").over(order), 0).otherwise(1)
-    runs = found.withColumn("breaks", breaks).withColumn("run", F.sum("breaks").over(order)).groupBy("id", "run").agg(
+    follows = F.col("start") == F.lag("end").over(order)
+    count = lambda joined: F.sum(F.when(joined, 0).otherwise(1)).over(order)
+    marked = found.withColumn("follows", follows).withColumn("same", F.col("follows") & (F.col("first") == F.lag("first").over(order)))
+    parts = marked.withColumn("run", count(F.col("follows"))).withColumn("part", count(F.col("same"))).groupBy("id", "run", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_id"))
-    return runs.where(F.col("end") - F.col("start") >= min_bytes).select(
+    whole = Window.partitionBy("id", "run")
+    return parts.withColumn("bytes", F.max("end").over(whole) - F.min("start").over(whole)).where(F.col("bytes") >= min_bytes).select(
         F.col("id").alias(key), "start", "end", "first_id", (F.col("first_id") == F.col("id")).alias("kept"))
 
 
