@@ -1,14 +1,18 @@
 """Find benchmark questions in documents, also with other numbers and names.
 
-Words become a template: numbers, capitalised words and units turn into typed
-placeholders.  Windows of template words that a question and a document share
-are joined by hash, and their slots must agree: each value of the question
-stands for one value in the document, and the other way round.  A copy with
-"7 apples" for "3 apples" is caught, chance likeness is not.
+Words become a template: numbers, names of one or more capitalised words and
+units turn into typed placeholders.  Windows of template words that a question
+and a document share are joined by hash.  Those that stand close together in
+the document are added up, so that words put in or left out between them do no
+harm.  Their slots must agree: each value of the question stands for one value
+in the document, and the other way round.  A copy with "7 apples" for
+"3 apples" is caught, chance likeness is not.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +32,8 @@ UNITS = ("mm", "cm", "km", "kg", "mg", "ml", "mph", "kmh", "miles", "meters", "m
 
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _NUMBER, _NAME, _UNIT = np.arange(3, dtype=np.uint64)
+# What may stand inside a number ("1,200.50") and between the words of a name.
+_IN_NUMBER, _IN_NAME = (np.isin(np.arange(256), list(chars)) for chars in (b".,'/:", b" \t\r\n-'"))
 
 
 def _hash_of(word: str) -> np.uint64:
@@ -37,15 +43,27 @@ def _hash_of(word: str) -> np.uint64:
 _UNIT_HASHES = np.sort(np.array([_hash_of(unit) for unit in UNITS], np.uint64))
 
 
+def _only(raw: np.ndarray, allowed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which ranges hold nothing but allowed bytes."""
+    others = np.append(0, np.cumsum(~allowed[raw]))
+    return others[starts] == others[ends]
+
+
 def template(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of a text start and end, the hash or placeholder of
-    each, and which are slots."""
+    each, and which are slots.  A number with its separators is one word, and
+    so is a run of capitalised words."""
     own = np.frombuffer(raw, np.uint8)
     starts, ends = word_ranges(own, _BETWEEN)
     hashes, first = range_hashes(np.frombuffer(raw.lower(), np.uint8), starts, ends), own[starts]
     number, name = (first >= ord("0")) & (first <= ord("9")), (first >= ord("A")) & (first <= ord("Z"))
     unit = np.isin(hashes, _UNIT_HASHES)
-    return starts, ends, np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes), number | name | unit
+    new = np.ones(len(starts) + 1, bool)
+    gaps = ends[:-1], starts[1:]
+    new[1:-1] = ~(number[1:] & number[:-1] & (gaps[1] - gaps[0] == 1) & _only(own, _IN_NUMBER, *gaps)
+                  | name[1:] & name[:-1] & _only(own, _IN_NAME, *gaps))
+    words = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes)
+    return starts[new[:-1]], ends[new[1:]], words[new[:-1]], (number | name | unit)[new[:-1]]
 
 
 def _template_windows(wanted: np.ndarray | None = None):
@@ -64,16 +82,59 @@ def _template_windows(wanted: np.ndarray | None = None):
                 if wanted is not None:
                     use &= passes(wanted, found)
                 for at in np.flatnonzero(use):
-                    values = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in range(at, at + WORDS) if slots[i]]
+                    values = [" ".join(raw[starts[i]:ends[i]].decode("utf-8", "replace").split()) for i in range(at, at + WORDS) if slots[i]]
                     rows.append((key, at, found[at], values))
             yield pd.DataFrame(rows, columns=["id", "at", "window", "slots"])
     return run
 
 
+def _covered(places) -> int:
+    """How many words the windows at these places hold."""
+    places = np.unique(np.asarray(places, np.int64))
+    return int(np.minimum(np.diff(places), WORDS).sum()) + WORDS if len(places) else 0
+
+
+def _compared(matched: list[dict]) -> tuple[list[int], int]:
+    """Places of the question's windows that a copy holds, and how many slot
+    values differ; no places if the slots do not agree."""
+    values = {pair for m in matched for pair in zip(m["asked"], m["told"])}
+    agree = len({asked for asked, _ in values}) == len({told for _, told in values}) == len(values)
+    return [m["item_at"] for m in matched] if agree else [], sum(asked != told for asked, told in values)
+
+
+def _best_copy(places, pairs) -> tuple[float, int]:
+    """The largest share of a question's words that one stretch of a document
+    holds, and how many slot values differ there."""
+    pairs = sorted(pairs, key=lambda m: (m["at"] - m["item_at"], m["at"]))
+    offsets = [m["at"] - m["item_at"] for m in pairs]
+    total, reach, best = _covered(places), max(places) + WORDS - 1, (0.0, 0)
+    for main, _ in Counter(offsets).most_common():
+        near = pairs[bisect_left(offsets, main - reach):bisect_right(offsets, main + reach)]
+        # Each window of either text counts once, at the most likely place.
+        matched, asked, told = [], set(), set()
+        for m in sorted(near, key=lambda m: abs(m["at"] - m["item_at"] - main)):
+            if m["item_at"] not in asked and m["at"] not in told:
+                matched.append(m)
+                asked.add(m["item_at"])
+                told.add(m["at"])
+        held, changed = _compared(matched)
+        best = max(best, (_covered(held) / total, -changed))
+        if best == (1, 0):
+            break
+    return best[0], -best[1]
+
+
+def _best_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        best = [_best_copy(places, pairs) for places, pairs in zip(batch["places"], batch["pairs"])]
+        yield batch[["id", "item"]].assign(share=[share for share, _ in best], changed=[changed for _, changed in best])
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                     text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """(key, item, share, changed): documents that hold at least ``min_share``
-    of a question's windows in one piece, and how many slot values differ.
+    of a question's words in matching windows of one stretch, and how many
+    slot values differ.
 
     Keys are whole numbers; rows without one, and texts of fewer than eight
     words, NULL among them, match nothing.  Repeated rows count once."""
@@ -82,19 +143,15 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_
     asked = keep(side(benchmark, item).mapInPandas(_template_windows(), schema).distinct())
     wanted = filter_of(asked, "window")
     found = side(documents, key).mapInPandas(_template_windows(wanted), schema).distinct()
-    sizes = asked.groupBy("id").agg(F.count("*").alias("n_windows")).withColumnRenamed("id", "item")
-    questions = asked.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
-    pairs = found.join(questions, "window").select(
-        "id", "item", (F.col("at") - F.col("item_at")).alias("offset"), "item_at", F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("told")).alias("values"))
-    # One run of a question in a document is no longer than the question.
-    runs = pairs.groupBy("id", "item", "offset").agg(
-        F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-    values = lambda side: F.size(F.array_distinct(F.col(f"values.{side}")))
-    agree = (values("asked") == F.size("values")) & (values("told") == F.size("values"))
-    changed = F.size(F.filter("values", lambda v: v["asked"] != v["told"]))
-    best = runs.where(agree).join(sizes, "item").withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= min_share)
-    return best.groupBy("id", "item").agg(F.max(F.struct("share", (-changed).alias("kept"))).alias("best")).select(
-        F.col("id").alias(key), F.col("item").alias(item), "best.share", (-F.col("best.kept")).alias("changed"))
+    questions = asked.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("asked"))
+    pairs = found.withColumnRenamed("slots", "told").join(questions, "window").groupBy("id", "item").agg(
+        F.collect_list(F.struct("at", "item_at", "asked", "told")).alias("pairs"))
+    places = asked.groupBy(F.col("id").alias("item")).agg(F.collect_set("at").alias("places"))
+    # So few windows cannot hold the share, wherever they stand.
+    enough = F.size(F.array_distinct("pairs.item_at")) * WORDS >= min_share * F.size("places")
+    best = pairs.join(places, "item").where(enough).select("id", "item", "places", "pairs").mapInPandas(
+        _best_copies, "id long, item long, share double, changed int")
+    return best.where(F.col("share") >= min_share).select(F.col("id").alias(key), F.col("item").alias(item), "share", "changed")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
