@@ -5,8 +5,9 @@ units turn into typed placeholders.  Windows of template words that a question
 and a document share are joined by hash.  Those that stand close together in
 the document are added up, so that words put in or left out between them do no
 harm.  Their slots must agree: each value of the question stands for one value
-in the document, and the other way round.  A copy with "7 apples" for
-"3 apples" is caught, chance likeness is not.
+in the document, and the other way round; windows that contradict the most
+frequent values do not count.  A copy with "7 apples" for "3 apples" is caught,
+chance likeness is not.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ UNITS = ("mm", "cm", "km", "kg", "mg", "ml", "mph", "kmh", "miles", "meters", "m
 
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _NUMBER, _NAME, _UNIT = np.arange(3, dtype=np.uint64)
-# What may stand inside a number ("1,200.50") and between the words of a name.
-_IN_NUMBER, _IN_NAME = (np.isin(np.arange(256), list(chars)) for chars in (b".,'/:", b" \t\r\n-'"))
+# What may stand inside a number ("1,200.50"), between the words of a name, and between words of one sentence.
+_IN_NUMBER, _IN_NAME = (np.isin(np.arange(256), list(chars)) for chars in (b".,'/:", b" \t-'"))
+_IN_SENTENCE = ~np.isin(np.arange(256), list(b'.!?:"\r\n'))
 
 
 def _hash_of(word: str) -> np.uint64:
@@ -49,10 +51,11 @@ def _only(raw: np.ndarray, allowed: np.ndarray, starts: np.ndarray, ends: np.nda
     return others[starts] == others[ends]
 
 
-def template(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def template(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of a text start and end, the hash or placeholder of
-    each, and which are slots.  A number with its separators is one word, and
-    so is a run of capitalised words."""
+    each, which are slots, and which of these have a value to compare.  A
+    number with its separators is one word, and so is a run of capitalised
+    words.  One that opens a sentence may be no name, so it has no value."""
     own = np.frombuffer(raw, np.uint8)
     starts, ends = word_ranges(own, _BETWEEN)
     hashes, first = range_hashes(np.frombuffer(raw.lower(), np.uint8), starts, ends), own[starts]
@@ -62,8 +65,11 @@ def template(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     gaps = ends[:-1], starts[1:]
     new[1:-1] = ~(number[1:] & number[:-1] & (gaps[1] - gaps[0] == 1) & _only(own, _IN_NUMBER, *gaps)
                   | name[1:] & name[:-1] & _only(own, _IN_NAME, *gaps))
-    words = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes)
-    return starts[new[:-1]], ends[new[1:]], words[new[:-1]], (number | name | unit)[new[:-1]]
+    words, slots = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes), number | name | unit
+    opens = np.ones(len(starts), bool)
+    opens[1:] = ~_only(own, _IN_SENTENCE, *gaps)
+    first = new[:-1]
+    return starts[first], ends[new[1:]], words[first], slots[first], (slots & ~(name & opens))[first]
 
 
 def _template_windows(wanted: np.ndarray | None = None):
@@ -73,7 +79,7 @@ def _template_windows(wanted: np.ndarray | None = None):
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
                 raw = as_bytes(text)
-                starts, ends, hashes, slots = template(raw)
+                starts, ends, hashes, slots, valued = template(raw)
                 found = windows(hashes, WORDS).view(np.int64)
                 if not len(found):
                     continue
@@ -82,7 +88,8 @@ def _template_windows(wanted: np.ndarray | None = None):
                 if wanted is not None:
                     use &= passes(wanted, found)
                 for at in np.flatnonzero(use):
-                    values = [" ".join(raw[starts[i]:ends[i]].decode("utf-8", "replace").split()) for i in range(at, at + WORDS) if slots[i]]
+                    values = [" ".join(raw[starts[i]:ends[i]].decode("utf-8", "replace").split()) if valued[i] else None
+                              for i in range(at, at + WORDS) if slots[i]]
                     rows.append((key, at, found[at], values))
             yield pd.DataFrame(rows, columns=["id", "at", "window", "slots"])
     return run
@@ -94,17 +101,23 @@ def _covered(places) -> int:
     return int(np.minimum(np.diff(places), WORDS).sum()) + WORDS if len(places) else 0
 
 
-def _compared(matched: list[dict]) -> tuple[list[int], int]:
-    """Places of the question's windows that a copy holds, and how many slot
-    values differ; no places if the slots do not agree."""
-    values = {pair for m in matched for pair in zip(m["asked"], m["told"])}
-    agree = len({asked for asked, _ in values}) == len({told for _, told in values}) == len(values)
-    return [m["item_at"] for m in matched] if agree else [], sum(asked != told for asked, told in values)
+def _compared(matched: list[dict]) -> tuple[float, int]:
+    """The share of the windows whose slots agree with the most frequent
+    values, and how many slot values differ."""
+    values = [[(asked, told) for asked, told in zip(m["asked"], m["told"]) if asked is not None and told is not None] for m in matched]
+    seen = Counter(pair for window in values for pair in window)
+    there, back = {}, {}
+    for asked, told in sorted(seen, key=lambda pair: (-seen[pair], pair[0] != pair[1], pair)):
+        if asked not in there and told not in back:
+            there[asked], back[told] = told, asked
+    agree = sum(all(there.get(asked) == told for asked, told in window) for window in values)
+    return agree / len(matched), sum(asked != told for asked, told in seen)
 
 
 def _best_copy(places, pairs) -> tuple[float, int]:
-    """The largest share of a question's words that one stretch of a document
-    holds, and how many slot values differ there."""
+    """The largest share of a question that one stretch of a document holds,
+    and how many slot values differ there.  It is the share of words in
+    matching windows, times the share of these windows whose slots agree."""
     pairs = sorted(pairs, key=lambda m: (m["at"] - m["item_at"], m["at"]))
     offsets = [m["at"] - m["item_at"] for m in pairs]
     total, reach, best = _covered(places), max(places) + WORDS - 1, (0.0, 0)
@@ -117,8 +130,8 @@ def _best_copy(places, pairs) -> tuple[float, int]:
                 matched.append(m)
                 asked.add(m["item_at"])
                 told.add(m["at"])
-        held, changed = _compared(matched)
-        best = max(best, (_covered(held) / total, -changed))
+        agree, changed = _compared(matched)
+        best = max(best, (_covered(list(asked)) / total * agree, -changed))
         if best == (1, 0):
             break
     return best[0], -best[1]
@@ -133,8 +146,8 @@ def _best_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                     text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """(key, item, share, changed): documents that hold at least ``min_share``
-    of a question's words in matching windows of one stretch, and how many
-    slot values differ.
+    of a question's words in matching windows of one stretch, less the part of
+    the windows with contradicting slots, and how many slot values differ.
 
     Keys are whole numbers; rows without one, and texts of fewer than eight
     words, NULL among them, match nothing.  Repeated rows count once."""
