@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -72,8 +72,25 @@ def template(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return starts[first], ends[new[1:]], words[first], slots[first], (slots & ~(name & opens))[first]
 
 
-def _template_windows(wanted: np.ndarray | None = None):
-    """A row for each window with enough plain words that passes the filter."""
+def _whole_texts(raw: bytes, lengths: Iterable[int] | None = None) -> list[tuple[int, int, int]]:
+    """(place, hash, words) of a whole text, or of the first of each run of so
+    many words in it.  All words count as they are, but for upper case.  A run
+    of very few words, which any text may hold, must be the whole text."""
+    low = np.frombuffer(raw.lower(), np.uint8)
+    hashes = range_hashes(low, *word_ranges(low, _BETWEEN))
+    found = []
+    for n in [len(hashes)] if lengths is None else lengths:
+        if n == len(hashes) > 0 or MIN_PLAIN_WORDS <= n < len(hashes):
+            starts = 8 * np.arange(len(hashes) - n + 1)
+            runs, places = np.unique(range_hashes(hashes.view(np.uint8), starts, starts + 8 * n).view(np.int64), return_index=True)
+            found += zip(places.tolist(), runs.tolist(), [n] * len(runs))
+    return found
+
+
+def _template_windows(wanted: np.ndarray | None = None, lengths: Iterable[int] = ()):
+    """A row for each window with enough plain words that passes the filter.
+    A question without such windows is one window of all its words; documents
+    are searched for those by their ``lengths``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -81,17 +98,20 @@ def _template_windows(wanted: np.ndarray | None = None):
                 raw = as_bytes(text)
                 starts, ends, hashes, slots, valued = template(raw)
                 found = windows(hashes, WORDS).view(np.int64)
-                if not len(found):
-                    continue
                 slotted = np.concatenate([[0], np.cumsum(slots)])
                 use = WORDS - (slotted[WORDS:] - slotted[:-WORDS]) >= MIN_PLAIN_WORDS
                 if wanted is not None:
                     use &= passes(wanted, found)
+                    whole = _whole_texts(raw, lengths) if lengths else []
+                    kept = passes(wanted, np.array([run for _, run, _ in whole], np.int64))
+                    rows += [(key, at, run, [], n) for (at, run, n), keep_it in zip(whole, kept) if keep_it]
+                elif not use.any():
+                    rows += [(key, at, run, [], n) for at, run, n in _whole_texts(raw)]
                 for at in np.flatnonzero(use):
                     values = [" ".join(raw[starts[i]:ends[i]].decode("utf-8", "replace").split()) if valued[i] else None
                               for i in range(at, at + WORDS) if slots[i]]
-                    rows.append((key, at, found[at], values))
-            yield pd.DataFrame(rows, columns=["id", "at", "window", "slots"])
+                    rows.append((key, at, found[at], values, 0))
+            yield pd.DataFrame(rows, columns=["id", "at", "window", "slots", "whole"])
     return run
 
 
@@ -149,15 +169,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_
     of a question's words in matching windows of one stretch, less the part of
     the windows with contradicting slots, and how many slot values differ.
 
-    Keys are whole numbers; rows without one, and texts of fewer than eight
-    words, NULL among them, match nothing.  Repeated rows count once."""
+    Questions too short or too full of numbers and names for such windows match
+    only word for word, and those of fewer than four words only a document that
+    holds nothing else.  Keys are whole numbers; rows without one, and NULL or
+    empty texts, match nothing.  Repeated rows count once."""
     side = lambda df, name: df.where(F.col(name).isNotNull()).select(F.col(name).cast("long").alias("id"), F.col(text).alias("text"))
-    schema = "id long, at int, window long, slots array<string>"
+    schema = "id long, at int, window long, slots array<string>, whole int"
     asked = keep(side(benchmark, item).mapInPandas(_template_windows(), schema).distinct())
     wanted = filter_of(asked, "window")
-    found = side(documents, key).mapInPandas(_template_windows(wanted), schema).distinct()
-    questions = asked.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("asked"))
-    pairs = found.withColumnRenamed("slots", "told").join(questions, "window").groupBy("id", "item").agg(
+    lengths = [r.whole for r in asked.select("whole").where("whole > 0").distinct().collect()]
+    found = side(documents, key).mapInPandas(_template_windows(wanted, lengths), schema).distinct()
+    questions = asked.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", "whole", F.col("slots").alias("asked"))
+    pairs = found.withColumnRenamed("slots", "told").join(questions, ["window", "whole"]).groupBy("id", "item").agg(
         F.collect_list(F.struct("at", "item_at", "asked", "told")).alias("pairs"))
     places = asked.groupBy(F.col("id").alias("item")).agg(F.collect_set("at").alias("places"))
     # So few windows cannot hold the share, wherever they stand.
