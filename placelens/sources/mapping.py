@@ -33,7 +33,8 @@ def write_mapping_document(mapping: DataFrame, path: str, model_name: str = "see
         F.concat(F.to_json(F.struct("original_category", "assigned_group", "confidence_score")),
                  F.lit(",")).alias("value"))
     ends = spark.createDataFrame([(0, "", header), (2, "", _CLOSING)], "k int, c string, value string")
-    lines = ends.unionByName(entries).coalesce(1).sortWithinPartitions("k", "c")
+    # A shuffle, so that the mapping itself is still computed by many tasks.
+    lines = ends.unionByName(entries).repartition(1).sortWithinPartitions("k", "c")
     lines.select("value").write.mode("overwrite").text(path)
 
 

@@ -175,6 +175,19 @@ def test_remove_businesses_outcomes(spark):
     assert spark.read.parquet(paths["review"]).count() == 1
 
 
+def test_mapping_is_computed_by_many_tasks(spark):
+    from pyspark import TaskContext
+    from placelens.sources.mapping import read_mapping, write_mapping_document
+
+    def classified(batches):
+        for batch in batches:
+            yield batch.assign(assigned_group=str(TaskContext.get().taskAttemptId()), confidence_score=1.0)
+    root = tempfile.mkdtemp(prefix="mapping-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    names = spark.range(0, 40, 1, 4).selectExpr("cast(id as string) original_category")
+    write_mapping_document(names.mapInPandas(classified, "original_category string, assigned_group string, confidence_score double"), os.path.join(root, "doc"))
+    assert read_mapping(spark, os.path.join(root, "doc")).select("assigned_group").distinct().count() == 4
+
+
 def test_mapping_document_round_trip(spark):
     from placelens.sources.mapping import read_mapping, write_mapping_document
     root = tempfile.mkdtemp(prefix="mapping-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
