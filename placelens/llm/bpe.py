@@ -25,6 +25,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -213,7 +214,7 @@ class _Pieces(dict):
 class Tokenizer:
     """Splits texts by the pattern and encodes each match on its own."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN, max_pieces: int = 200_000):
+    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN, max_pieces: int = 200_000, max_states: int = 250_000):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.size = max(ranks.values()) + 1
         self.tokens = [b""] * self.size
@@ -222,7 +223,7 @@ class Tokenizer:
         self._digits = list(map(str, range(self.size)))
         self._split = regex.compile(pattern).findall
         self._split_latin = re.compile(_LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self._split
-        self._pieces = _Pieces(Transducer(ranks), max_pieces)
+        self._pieces = _Pieces(Transducer(ranks, max_states), max_pieces)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; special tokens are ordinary text."""
@@ -251,29 +252,32 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer(rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+def tokenizer(rank_lines: bytes, pattern: str = SPLIT_PATTERN, **limits: int) -> Tokenizer:
     """One tokenizer per process, kept between tasks."""
-    return Tokenizer(rank_lines, pattern)
+    return Tokenizer(rank_lines, pattern, **limits)
 
 
-def encode_texts(df: DataFrame, text: str = "text", into: str = "encoded", ranks_path: str | None = None) -> DataFrame:
+def encode_texts(df: DataFrame, text: str = "text", into: str = "encoded", ranks_path: str | None = None, **limits: int) -> DataFrame:
     """Add a struct column ``into``: ids, n_tokens, ids_sha256 (of the decimal
     ids joined by commas) and decoded_sha256 (of the bytes the ids decode to).
 
     A NULL or empty text has no ids, and digests of nothing.  Rows are encoded
     one by one, so repeated rows and clashing column names (``into`` replaces
-    one of its name) do not matter; an empty table stays empty."""
+    one of its name) do not matter; an empty table stays empty.
+
+    ``limits`` (``max_pieces``, ``max_states``) bound what each Python process
+    remembers.  By default that is up to 250 MB; lower bounds take longer."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.pandas_udf("ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        own, rows = tokenizer(ranks.value), []
+        own, rows = tokenizer(ranks.value, **limits), []
         for value in texts:
             ids = own.encode(value or "")
             decoded = hashlib.sha256()
             for part in own.decode(ids):
                 decoded.update(part.encode())
-            rows.append((ids, len(ids), hashlib.sha256(own.joined(ids).encode()).hexdigest(), decoded.hexdigest()))
+            rows.append((np.array(ids, np.int32), len(ids), hashlib.sha256(own.joined(ids).encode()).hexdigest(), decoded.hexdigest()))
         return pd.DataFrame(rows, columns=["ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return df.withColumn(into, encode(F.col(text)))

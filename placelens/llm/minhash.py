@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.functions.sizing import broadcast_if_small
 from placelens.llm.filters import filter_of, passes
 from placelens.llm.graph import components
 from placelens.llm.shingles import mixed, shingles
@@ -209,6 +210,16 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(documents, words=words)
-    return documents.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """Keep one document of each group of near copies, the one with the
+    smallest ``doc_id``.
+
+    Documents without an id, or with one that other rows have too, are told
+    apart by id and text and count as larger than all others; of equal ones
+    one row stays.  Texts without words are never copies of others."""
+    counts = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_repeated"))
+    marked = documents.join(broadcast_if_small(counts), "doc_id", "left").withColumn("_repeated", F.col("_repeated").isNotNull() | F.col("doc_id").isNull())
+    late = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = marked.withColumn("_row", F.when(F.col("_repeated"), late).otherwise(F.col("doc_id").cast("long")))
+    dropped = near_duplicates(keyed, "_row", words=words).where("NOT kept").select("_row").distinct()
+    kept = keyed.join(dropped, "_row", "left_anti")
+    return kept.where("NOT _repeated").union(kept.where("_repeated").dropDuplicates(["_row"])).select(*documents.columns)

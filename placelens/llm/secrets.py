@@ -130,22 +130,22 @@ def _listed(spans: list[Span]) -> str:
 
 
 def scan_secrets(df: DataFrame, text: str = "text", into: str = "found") -> DataFrame:
-    """Add a struct column ``into``: n_assign, n_access, n_hex, n_literal,
-    base_sha256 (digest of the listed findings of the known shapes) and spans
-    (all findings as kind:start:end, joined by commas).
+    """Add a struct column ``into``: n_assign, n_access, n_hex, base_sha256
+    (digest of the listed findings of the known shapes), spans (all findings as
+    kind:start:end, joined by commas) and n_literal.
 
     NULL and empty texts have no findings.  Every row is judged on its own, so
     repeated rows, extra columns and empty tables need no care."""
 
-    @F.pandas_udf("n_assign long, n_access long, n_hex long, n_literal long, base_sha256 string, spans string")
+    @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_literal long")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             spans = find_secrets(value)
             kinds = Counter(x.kind for x in spans)
             base = _listed([x for x in spans if x.kind != "literal"])
-            rows.append((*(kinds[k] for k in KINDS), hashlib.sha256(base.encode()).hexdigest(), _listed(spans)))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_literal", "base_sha256", "spans"])
+            rows.append((kinds["assign"], kinds["access"], kinds["hex"], hashlib.sha256(base.encode()).hexdigest(), _listed(spans), kinds["literal"]))
+        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_literal"])
 
     return df.withColumn(into, scan(F.col(text)))
 

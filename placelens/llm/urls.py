@@ -83,14 +83,16 @@ def rule_index(words: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def judge_urls(pages: DataFrame, places: list[Rule] = PLACES, loose: list[Rule] = JUNK, url: str = "url") -> DataFrame:
     """Add host, path, rule (the longest place rule that fits, else NULL),
-    pattern_rule (the longest loose rule that fits) and verdict: that of the
-    place rule, else of the loose rule, else ``allow``.
+    verdict (that of the place rule, else of the loose rule, else ``allow``) and
+    pattern_rule (the longest loose rule that fits).  Columns of these names are
+    replaced; others may have any name.
 
     Rows are told apart by all their columns (keep only what is needed), and
     repeated rows come back as often as they came.  A NULL address has an
     empty host and path and is allowed."""
-    columns = [c for c in pages.columns if c not in ("host", "path", "rule", "pattern_rule", "verdict")]
-    address = with_host_and_path(pages.select(*columns), url)
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "pattern_rule")]
+    own = F.struct(*kept) if kept else F.struct(F.lit(0).alias("none"))
+    address = with_host_and_path(pages.select(own.alias("own"), F.col(url).alias("address")), "address").drop("address")
     words = _with_words(address)
     index = rule_index(words, [*places, *loose]).withColumnsRenamed({"verdict": "rule_verdict", "pattern": "rule_pattern"})
     if len(places) + len(loose) <= MAX_BROADCAST_RULES:
@@ -98,11 +100,12 @@ def judge_urls(pages: DataFrame, places: list[Rule] = PLACES, loose: list[Rule]
     fits = F.regexp_like(F.concat("host", "path"), F.col("rule_pattern"))
     best = lambda loose: F.max(F.when(fits & (F.col("loose") == F.lit(loose)), F.struct(F.length("rule"), "rule", "rule_verdict")))
     # The rows of one address are neighbours, so they shrink to one before the shuffle.
-    judged = words.join(index, "word", "left").groupBy(*columns, "host", "path").agg(
+    judged = words.join(index, "word", "left").groupBy("own", "host", "path").agg(
         F.count_if(F.col("word") == "").alias("copies"), best(False).alias("place"), best(True).alias("pattern"))
-    return judged.select(*columns, "host", "path", F.col("place.rule").alias("rule"), F.col("pattern.rule").alias("pattern_rule"),
-                         F.coalesce("place.rule_verdict", "pattern.rule_verdict", F.lit("allow")).alias("verdict"),
-                         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")).drop("copy")
+    each = judged.select("*", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return each.select(*[F.col("own")[c].alias(c) for c in kept], "host", "path", F.col("place.rule").alias("rule"),
+                       F.coalesce("place.rule_verdict", "pattern.rule_verdict", F.lit("allow")).alias("verdict"),
+                       F.col("pattern.rule").alias("pattern_rule"))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
