@@ -41,8 +41,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_texts(docs.select("doc_id", "text", "lang", "source")).select("doc_id", "lang", "source", "encoded.ids", "encoded.n_tokens")
+    """Token ids of every document.  Executors still hold what earlier stages
+    needed, so the tokenizer remembers less than it might."""
+    return encode_texts(docs.select("doc_id", "text", "lang", "source"), max_pieces=50_000, max_states=60_000).select("doc_id", "lang", "source", "encoded.ids", "encoded.n_tokens")
 
 
 STAGES = [
