@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 def json_object(line: Column) -> Column:
     """The line as a variant if it is exactly one JSON object, else NULL.
 
-    The parser stops after the first value; something that must follow the
-    line shows whether it held anything else."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')))
-    whole = F.try_variant_get(wrapped, "$.end", "int") == 0
-    found = F.try_variant_get(wrapped, "$.line", "variant")
+    The parser stops after the first value, so the line is read inside an
+    object and inside a list: only a single value fits both."""
+    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')))
+    in_list = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    whole = (F.try_variant_get(in_object, "$.end", "int") == 0) & (F.size(F.try_variant_get(in_list, "$", "array<variant>")) == 2)
+    found = F.try_variant_get(in_object, "$.line", "variant")
     return F.when(whole & F.schema_of_variant(found).startswith("OBJECT"), found)
 
 
@@ -40,9 +41,21 @@ def _holds(value: Column, dtype: T.DataType) -> Column:
         right = kind.startswith("OBJECT") & F.forall(entries, lambda v: v.isNull() | _holds(v, dtype.valueType))
     else:
         right = kind.rlike(f"^({_kinds(dtype)})$")
+        if isinstance(dtype, T.IntegerType):
+            right = right & F.try_variant_get(value, "$", "int").isNotNull()
     return value.isNull() | (kind == "VOID") | right
 
 
+def _fields(value: Column, schema: T.StructType) -> list[tuple[str, Column]]:
+    """Each declared field and whether its value, if any, is of its type."""
+    return [(f.name, _holds(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType)) for f in schema.fields]
+
+
 def holds_types(value: Column, schema: T.StructType) -> Column:
     """Every declared field that the object has is of its declared type."""
-    return reduce(Column.__and__, (_holds(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType) for f in schema.fields))
+    return reduce(Column.__and__, (right for _, right in _fields(value, schema)))
+
+
+def wrong_fields(value: Column, schema: T.StructType) -> Column:
+    """Sorted names of the declared fields whose value is not of their type."""
+    return F.array_sort(F.array_compact(F.array(*[F.when(~right, F.lit(name)) for name, right in _fields(value, schema)])))

@@ -34,16 +34,17 @@ def with_review_id(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("review_id", review_id("gmap_id", "user_id", "time"))
 
 
-def dedupe_reviews(reviews: DataFrame) -> DataFrame:
+def dedupe_reviews(reviews: DataFrame, *equals: Column) -> DataFrame:
     """One row per ``review_id`` (adds ``review_id`` and ``text_clean``).
     Survivor: has a reply if any row does, then the longest cleaned text,
-    then the greatest by rating, name, text and reply (NULL lowest)."""
+    then the greatest by rating, name, text and reply (NULL lowest); rows
+    that agree in all of these are taken in the order of ``equals``."""
     df = with_review_id(reviews).withColumn("text_clean", clean_review_text("text"))
     w = Window.partitionBy("review_id").orderBy(
         F.col("resp").isNotNull().desc(),
         F.length("text_clean").desc(),
         F.desc_nulls_last("rating"), F.desc_nulls_last("name"),
-        F.desc_nulls_last("text"), F.desc_nulls_last("resp"))
+        F.desc_nulls_last("text"), F.desc_nulls_last("resp"), *equals)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -75,11 +76,18 @@ def build_reviews(reviews: DataFrame, scorer) -> DataFrame:
     return score_reviews(review_rows(reviews), scorer).select(*SILVER_REVIEW_COLUMNS)
 
 
-def customer_table(reviews: DataFrame) -> DataFrame:
-    """One row per reviewer of a keyed review: the name on the latest
-    review, the greatest name among ties (NULL lowest), taken as is.
-    A plain aggregate: partial maxima are combined map-side, so a very
+def latest_names(reviews: DataFrame) -> DataFrame:
+    """(customer_id, latest: struct of time and name): the latest keyed review
+    of each reviewer, the greatest name among ties (NULL lowest)."""
+    return merge_names(keyed_reviews(reviews).select(F.col("user_id").alias("customer_id"), F.struct("time", "name").alias("latest")))
+
+
+def merge_names(names: DataFrame) -> DataFrame:
+    """A plain aggregate: partial maxima are combined map-side, so a very
     active reviewer does not load one task."""
-    latest = F.max(F.struct(F.col("time"), F.col("name"))).alias("latest")
-    return (keyed_reviews(reviews).groupBy("user_id").agg(latest)
-            .select(F.col("user_id").alias("customer_id"), F.col("latest.name").alias("name")))
+    return names.groupBy("customer_id").agg(F.max("latest").alias("latest"))
+
+
+def customer_table(reviews: DataFrame) -> DataFrame:
+    """One row per reviewer of a keyed review with the latest name, taken as is."""
+    return latest_names(reviews).select("customer_id", F.col("latest.name").alias("name"))

@@ -93,25 +93,20 @@ def total_stats(review: DataFrame) -> DataFrame:
 
 
 def all_stats(review: DataFrame) -> DataFrame:
-    """All three grains from one pass (grouping sets), labelled by
-    ``grain``: 'month', 'year' (month NULL) and 'total' (year and month
-    NULL).  Raises ``ValueError`` when a required column is missing."""
+    """All three grains, labelled by ``grain``: 'month', 'year' (month NULL) and
+    'total' (year and month NULL).  Raises ``ValueError`` when a required column
+    is missing."""
     missing = [c for c in REQUIRED if c not in review.columns]
     if missing:
         raise ValueError(f"rollup input lacks columns: {', '.join(missing)}")
-    r = _ensure_calendar(review)
-    lab = F.col("sentiment_label")
-    grouped = r.groupingSets(
-        [["business_id", "year", "month"], ["business_id", "year"], ["business_id"]],
-        "business_id", "year", "month")
-    parts = grouped.agg(
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.count_if(lab == "positive").alias("positive_count"),
-        F.count_if(lab == "neutral").alias("neutral_count"),
-        F.count_if(lab == "negative").alias("negative_count"),
-        score_sum("sentiment_score").alias("score_sum"),
-        F.count("sentiment_score").alias("score_n"),
-        F.grouping_id().alias("_gid"))
+    return stats_by_grain(partials(_ensure_calendar(review), ["business_id", "year", "month"]))
+
+
+def stats_by_grain(monthly_parts: DataFrame) -> DataFrame:
+    """``all_stats`` from monthly partials, which are few beside the reviews."""
+    grouped = monthly_parts.groupingSets(
+        [["business_id", "year", "month"], ["business_id", "year"], ["business_id"]], "business_id", "year", "month")
+    parts = grouped.agg(*[F.sum(c).alias(c) for c in _COUNTS + ["score_sum", "score_n"]], F.grouping_id().alias("_gid"))
     grain = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("total")
     return finish(parts.withColumn("grain", grain), ["grain", "business_id", "year", "month"])
 

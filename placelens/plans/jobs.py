@@ -31,6 +31,7 @@ from placelens.operators import sentiment as SE
 from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate_labels,
                                            lexicon_scores, score_reviews)
 from placelens.plans import gold as G
+from placelens.plans import increment as I
 from placelens.plans import upsert as UP
 from placelens.plans.layers import Layers, most_reviewed_business
 from placelens.schemas import FOREIGN_KEYS
@@ -141,6 +142,13 @@ def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_validity(lines)
 
 
+def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed landed line with its reason and the fields at fault."""
+    out = _out(spark, data_dir, "line_quarantine")
+    _quarantine(FD.parse_feed_lines(Layers(spark, data_dir).raw("feed_lines")), out)
+    return read_table(spark, os.path.join(out, "quarantine"))
+
+
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the landed review lines into files of at most 256 KiB."""
     lines = Layers(spark, data_dir).raw("feed_lines").where(F.col("feed") == "review")
@@ -163,8 +171,8 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     UP.init_review_state(spark, layers.reviews, root, layers.scorer)
     parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "review"))
     _quarantine(parsed, root)
-    months = UP.merge_reviews(spark, root, FD.valid_reviews(parsed), layers.scorer)
-    UP.refresh_stats(spark, root, layers.business, months)
+    UP.refresh_stats(spark, root, layers.business_ids)
+    UP.refresh_stats(spark, root, layers.business_ids, UP.merge_reviews(spark, root, FD.valid_reviews(parsed), layers.scorer))
     return UP.read_silver(spark, root)
 
 
@@ -182,6 +190,17 @@ def place_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, os.path.join(out, "business"))
 
 
+def gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All gold tables of the two feeds, brought up to date with the landed
+    lines; returns the refreshed rollups of all grains."""
+    layers = Layers(spark, data_dir)
+    root = _out(spark, data_dir, "gold_increment")
+    lookups = layers.raw("zip_codes"), layers.raw("category_map"), layers.scorer
+    I.create_gold(spark, root, layers.places, layers.reviews, *lookups)
+    I.apply_lines(spark, root, layers.raw("feed_lines"), *lookups)
+    return I.read_rollups(spark, root)
+
+
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.late_reviews(Layers(spark, data_dir).raw("feed_lines"))
 
@@ -225,7 +244,7 @@ def stats_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return layers.known(U.all_stats(layers.rated))
+    return U.stats_by_grain(layers.monthly_partials)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,14 +360,29 @@ def mapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.mapping_pairs(Layers(spark, data_dir).raw("category_map"))
 
 
-def category_mapping_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the feed's category vocabulary, write the mapping document
-    and read it back."""
-    layers = Layers(spark, data_dir)
+def _built_mapping(layers: Layers, path: str) -> DataFrame:
+    """Classify the feed's category vocabulary, write the mapping document and
+    read it back."""
     mapping = TX.classify_categories(TX.category_vocabulary(layers.places), layers.raw("group_seeds"))
-    path = _out(spark, data_dir, "category_mapping")
     write_mapping_document(mapping, path)
-    return read_mapping(spark, path)
+    return read_mapping(layers.spark, path)
+
+
+def category_mapping_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category mapping document built from the place feed."""
+    return _built_mapping(Layers(spark, data_dir), _out(spark, data_dir, "category_mapping"))
+
+
+def regroup_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business and category tables grouped by a mapping built from the place
+    feed itself, instead of a ready-made one; returns each place's groups."""
+    layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, "regroup_places")
+    mapping = _built_mapping(layers, os.path.join(out, "category_mapping"))
+    business, category = P.build_places(layers.places, layers.raw("zip_codes"), mapping)
+    write_table(business, os.path.join(out, "business"), sort_within=["business_id"])
+    write_table(category, os.path.join(out, "category"))
+    return read_table(spark, os.path.join(out, "business")).select("business_id", "original_category", "new_category")
 
 
 def business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,12 +427,34 @@ def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.evaluate(model, train_rows, held)
 
 
-def model_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the saved classifier; it is trained if none was saved yet."""
+def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The classifier that ``sentiment_model_train`` saved; it is trained if
+    none was saved yet.  One that cannot be read is an error."""
     path = _out(spark, data_dir, "sentiment_model")
-    layers = Layers(spark, data_dir)
-    model = PipelineModel.load(path) if UP.table_exists(spark, path) else _trained(spark, data_dir)[1]
-    return TM.model_scores(model, layers.review_rows)
+    if not UP.table_exists(spark, path):
+        _trained(spark, data_dir)
+    return PipelineModel.load(path)
+
+
+def model_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the saved classifier."""
+    return TM.model_scores(_saved_model(spark, data_dir), Layers(spark, data_dir).review_rows)
+
+
+def rescore_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the whole review table with the saved classifier and rebuild the
+    monthly, yearly and lifetime rollups from these scores."""
+    layers = Layers(spark, data_dir, scorer=TM.ModelScorer(_saved_model(spark, data_dir)))
+    out = _out(spark, data_dir, "rescore_reviews")
+    G.write_silver_review(layers.review, os.path.join(out, "review"))
+    review = G.read_silver_review(spark, os.path.join(out, "review"))
+    accepted = U.with_calendar(review.where(Q.row_accepted()))
+    write_table(layers.known(U.partials(accepted, ["business_id", "year", "month"], with_dates=True)), os.path.join(out, "partials"))
+    stats = U.stats_from_monthly_partials(read_table(spark, os.path.join(out, "partials")))
+    for name, table in zip(("stats_monthly", "stats_yearly", "stats_total"), stats):
+        write_table(table, os.path.join(out, name))
+    scored_from = F.when(F.coalesce("text", F.lit("")) != "", "text").otherwise("rating")
+    return review.select("review_id", scored_from.alias("scored_from"), "sentiment_score", "sentiment_label")
 
 
 def confidence_to_score(spark: SparkSession, data_dir: str) -> DataFrame:

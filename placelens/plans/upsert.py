@@ -1,12 +1,16 @@
 """Incremental merges of newly landed lines into the silver tables.
 
 Reviews: the silver review table and a *state* table of the surviving raw
-rows are both partitioned by the year and month of the review.  A merge
-reads only the partitions its new rows fall in (partition pruning), applies
-the same survivor rule to old and new rows together, stages the result
-under the checkpoint folder and overwrites just those partitions (dynamic
-partition overwrite).  Replaying the same lines changes nothing, because
-the survivor rule depends only on row content.
+rows are both partitioned by year and month of the review and by a hash bucket
+of its business.  A merge reads only the partitions its new rows fall in
+(partition pruning), applies the same survivor rule to old and new rows
+together, scores only rows that are new or changed, stages the result under the
+checkpoint folder and overwrites just those partitions (dynamic partition
+overwrite).  Replaying the same lines changes nothing, because the survivor
+rule depends only on row content.
+
+The number of buckets is chosen when the tables are built, so that one bucket of
+a month is a fair amount of work, and kept beside them.
 
 Places: the latest valid line of each landed place key replaces that key's
 raw rows, then the silver place rules run again.
@@ -28,14 +32,22 @@ from placelens.operators import reviews as R
 from placelens.operators import rollups as U
 from placelens.operators.sentiment import score_reviews
 from placelens.schemas import PLACE_COLUMNS, REVIEW_COLUMNS, SILVER_REVIEW_COLUMNS
-from placelens.sources.tables import read_table, write_table
+from placelens.sources.tables import read_table, write_report, write_table
+
+PART_KEYS = ["year", "month", "bucket"]
+BUCKET_ROWS = 2_000_000
+
 
-MONTH_KEYS = ["year", "month"]
+def with_parts(df: DataFrame, buckets: int, business: str = "business_id", time: str | Column = "time") -> DataFrame:
+    """Add the partition that a review belongs to."""
+    return df.withColumns({"year": F.year(time), "month": F.month(time),
+                           "bucket": F.pmod(F.xxhash64(business), F.lit(buckets)).cast("int")})
 
 
-def _month_of(df: DataFrame) -> DataFrame:
-    ts = R.review_time()
-    return df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
+def bucket_count(spark: SparkSession, root: str) -> int:
+    """Buckets per month of the review tables under ``root``."""
+    path = os.path.join(root, "layout")
+    return spark.read.schema("buckets int").json(path).first()[0] if table_exists(spark, path) else 1
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -71,94 +83,109 @@ class Staging:
         self.paths = []
 
 
-def init_review_state(spark: SparkSession, reviews: DataFrame, root: str, scorer) -> None:
-    """Build the review state and silver review tables from raw reviews."""
-    survivors = R.dedupe_reviews(R.keyed_reviews(reviews.select(*REVIEW_COLUMNS)))
-    _write_review_partitions(spark, _month_of(survivors), root, scorer, overwrite_all=True)
+def init_review_state(spark: SparkSession, reviews: DataFrame, root: str, scorer, buckets: int | None = None) -> None:
+    """Build the review state and silver review tables from raw reviews.  By
+    default a bucket of an average month holds up to BUCKET_ROWS rows."""
+    if buckets is None:
+        rows, months = reviews.agg(F.count("*"), F.count_distinct(F.date_trunc("month", R.review_time()))).first()
+        buckets = 1 + rows // (BUCKET_ROWS * max(months, 1))
+    write_report(spark.createDataFrame([(buckets,)], "buckets int"), os.path.join(root, "layout"))
+    rows = with_parts(R.keyed_reviews(reviews.select(*REVIEW_COLUMNS)), buckets, "gmap_id", R.review_time())
+    _write_reviews(spark, R.dedupe_reviews(rows.withColumn("fresh", F.lit(True))), root, scorer)
 
 
-def _write_review_partitions(spark, survivors: DataFrame, root: str, scorer, overwrite_all=False):
+def _write_reviews(spark: SparkSession, survivors: DataFrame, root: str, scorer, scored: DataFrame | None = None) -> None:
+    """Write the partitions of ``survivors``: the whole tables, or beside the
+    ``scored`` silver rows of the same partitions.  Only ``fresh`` rows are
+    scored.  The state comes last: if a run stops before it, a rerun finds the
+    rows fresh again."""
     staging = Staging(spark)
+    replace = scored is None
     try:
-        _write_partitions(spark, staging, survivors, root, scorer, overwrite_all)
+        staged = staging.stage(survivors, "review-state")
+        fresh = staged.where("fresh")
+        silver = score_reviews(R.shape_reviews(fresh), scorer).select(*SILVER_REVIEW_COLUMNS)
+        if scored is not None:
+            silver = silver.unionByName(scored.join(fresh.select("review_id"), "review_id", "left_anti").select(*SILVER_REVIEW_COLUMNS))
+        silver = staging.stage(with_parts(silver, bucket_count(spark, root)), "review-silver")
+        write_table(silver, os.path.join(root, "review"), partition_by=PART_KEYS, sort_within=["business_id", "time"], replace=replace)
+        write_table(staged.select(*REVIEW_COLUMNS, *PART_KEYS), os.path.join(root, "review_state"), partition_by=PART_KEYS, replace=replace)
     finally:
         staging.clear()
 
 
-def _write_partitions(spark, staging: Staging, survivors: DataFrame, root: str, scorer, overwrite_all):
-    state_path, silver_path = os.path.join(root, "review_state"), os.path.join(root, "review")
-    staged = staging.stage(survivors, "review-state")
-    replace = overwrite_all or not table_exists(spark, state_path)
-    write_table(staged, state_path, partition_by=MONTH_KEYS, replace=replace)
-    scored = score_reviews(R.shape_reviews(staged), scorer).select(*SILVER_REVIEW_COLUMNS)
-    scored = scored.withColumn("year", F.year("time")).withColumn("month", F.month("time"))
-    write_table(staging.stage(scored, "review-silver"), silver_path,
-                partition_by=MONTH_KEYS, sort_within=["business_id", "time"], replace=replace)
-
-
-def in_months(months: DataFrame) -> Column:
-    """Condition on ``year`` and ``month`` with the values written out, so that
-    a scan opens only these partitions.  A table has few months for any size."""
-    by_year: dict[int | None, list[int | None]] = {}
-    for year, month in months.select(*MONTH_KEYS).distinct().collect():
-        by_year.setdefault(year, []).append(month)
-    year, month = map(F.col, MONTH_KEYS)
-    conditions = [year.isNull() if y is None else (year == y) & month.isin(found) for y, found in by_year.items()]
+def in_parts(parts: DataFrame) -> Column:
+    """Condition on the partition columns with the values written out, so that
+    a scan opens only these partitions.  A table has few of them for any size."""
+    by_month: dict[tuple[int | None, int | None], list[int]] = {}
+    for year, month, bucket in parts.select(*PART_KEYS).distinct().collect():
+        by_month.setdefault((year, month), []).append(bucket)
+    year, month, bucket = map(F.col, PART_KEYS)
+    conditions = [(year.isNull() if y is None else (year == y) & (month == m)) & bucket.isin(found) for (y, m), found in by_month.items()]
     return reduce(Column.__or__, conditions, F.lit(False))
 
 
 def merge_reviews(spark: SparkSession, root: str, new_rows: DataFrame, scorer) -> DataFrame:
     """Merge raw review rows into the tables under ``root``; returns the
-    affected (year, month) partitions."""
-    new = _month_of(R.with_review_id(R.keyed_reviews(new_rows.select(*REVIEW_COLUMNS)))
-                    .withColumn("text_clean", R.clean_review_text("text")))
-    months = new.select(*MONTH_KEYS).distinct().checkpoint(eager=True)
-    state_path = os.path.join(root, "review_state")
-    if table_exists(spark, state_path):
-        old = read_table(spark, state_path).where(in_months(months))
-        both = old.unionByName(new.select(*old.columns))
+    affected partitions."""
+    keyed = R.keyed_reviews(new_rows.select(*REVIEW_COLUMNS))
+    new = with_parts(keyed, bucket_count(spark, root), "gmap_id", R.review_time()).withColumn("fresh", F.lit(True))
+    parts = new.select(*PART_KEYS).distinct().checkpoint(eager=True)
+    if table_exists(spark, os.path.join(root, "review_state")):
+        touched = in_parts(parts)
+        old = read_table(spark, os.path.join(root, "review_state")).where(touched).withColumn("fresh", F.lit(False))
+        survivors = R.dedupe_reviews(old.unionByName(new), F.asc("fresh"))
+        _write_reviews(spark, survivors, root, scorer, read_table(spark, os.path.join(root, "review")).where(touched))
     else:
-        both = new
-    survivors = R.dedupe_reviews(both.drop("review_id", "text_clean"))
-    _write_review_partitions(spark, survivors, root, scorer)
-    return months
+        _write_reviews(spark, R.dedupe_reviews(new), root, scorer)
+    return parts
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, os.path.join(root, "review")).select(*SILVER_REVIEW_COLUMNS)
 
 
-def _replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame) -> None:
-    """Write the given months of a table, whose new rows are ``df``.  A month
-    without rows, which may have lost its last review, becomes empty."""
-    write_table(df, path, partition_by=MONTH_KEYS, replace=not table_exists(spark, path))
-    for year, month in months.select(*MONTH_KEYS).where("year IS NOT NULL").distinct().join(df, MONTH_KEYS, "left_anti").collect():
-        write_table(df.drop(*MONTH_KEYS).limit(0), os.path.join(path, f"year={year}", f"month={month}"))
-
+def replace_parts(spark: SparkSession, df: DataFrame, path: str, parts: DataFrame | None, sort_within: list[str] | None = None) -> None:
+    """Write the given partitions of a table, whose new rows are ``df``, or all
+    of it.  A partition that has lost its last row becomes empty."""
+    whole = parts is None or not table_exists(spark, path)
+    write_table(df, path, partition_by=PART_KEYS, sort_within=sort_within, replace=whole)
+    if whole:
+        return
+    for row in parts.where("year IS NOT NULL").join(df.select(*PART_KEYS).distinct(), PART_KEYS, "left_anti").collect():
+        folder = os.path.join(path, *(f"{key}={row[key]}" for key in PART_KEYS))
+        if table_exists(spark, folder):
+            write_table(df.drop(*PART_KEYS).limit(0), folder)
 
-def refresh_stats(spark: SparkSession, root: str, business: DataFrame, months: DataFrame) -> None:
-    """Bring the monthly, yearly and lifetime rollups up to date after a change
-    in the given months.
 
-    Only the accepted silver reviews of these months are read (rows of unknown
-    businesses or bad ratings are left out, as in gold).  Their sums are kept
-    per business and month, and the coarser rollups add these up."""
-    if months.where("year IS NOT NULL").isEmpty():
-        return
-    silver = read_table(spark, os.path.join(root, "review")).where(in_months(months)).select(*SILVER_REVIEW_COLUMNS)
-    parts = U.partials(U.with_calendar(silver.where(Q.row_accepted())), ["business_id", *MONTH_KEYS], with_dates=True)
-    known = business.select("business_id").distinct()
-    path = lambda name: os.path.join(root, name)
+def refresh_partials(spark: SparkSession, root: str, accepted: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Replace the kept sums per business and month for the given partitions,
+    whose accepted reviews are ``accepted``; returns all sums."""
+    path = os.path.join(root, "stats_partials")
+    sums = U.partials(U.with_calendar(accepted), ["business_id", *PART_KEYS], with_dates=True)
     staging = Staging(spark)
     try:
-        staged = staging.stage(parts.join(known, "business_id", "left_semi"), "stats-partials")
-        _replace_months(spark, staged, path("stats_partials"), months)
+        replace_parts(spark, staging.stage(sums, "stats-partials"), path, parts)
     finally:
         staging.clear()
-    kept = read_table(spark, path("stats_partials"))
+    return read_table(spark, path)
+
+
+def refresh_stats(spark: SparkSession, root: str, business: DataFrame, parts: DataFrame | None = None) -> None:
+    """Build the monthly, yearly and lifetime rollups, or bring them up to date
+    after a change in the given partitions.
+
+    Only the accepted silver reviews of these partitions are read (rows of
+    unknown businesses or bad ratings are left out, as in gold).  Their sums are
+    kept per business and month, and the coarser rollups add these up."""
+    silver = read_table(spark, os.path.join(root, "review"))
+    if parts is not None:
+        silver = silver.where(in_parts(parts))
+    known = business.select("business_id").distinct()
+    kept = refresh_partials(spark, root, silver.where(Q.row_accepted()).join(known, "business_id", "left_semi"), parts)
     _, yearly, total = U.stats_from_monthly_partials(kept)
-    write_table(yearly, path("stats_yearly"))
-    write_table(total, path("stats_total"))
+    write_table(yearly, os.path.join(root, "stats_yearly"))
+    write_table(total, os.path.join(root, "stats_total"))
 
 
 def read_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +199,7 @@ def latest_place_lines(valid_places: DataFrame) -> DataFrame:
     w = Window.partitionBy("gmap_id").orderBy(F.desc("landed_at"), F.desc("line_id"))
     return (valid_places.where(F.col("gmap_id").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*PLACE_COLUMNS))
+            .select(*PLACE_COLUMNS, "landed_at", "line_id"))
 
 
 def upsert_places(places: DataFrame, valid_places: DataFrame, zips: DataFrame,
@@ -181,5 +208,5 @@ def upsert_places(places: DataFrame, valid_places: DataFrame, zips: DataFrame,
     replaced by their latest line; then (business, category)."""
     latest = latest_place_lines(valid_places)
     kept = places.select(*PLACE_COLUMNS).join(latest.select("gmap_id"), "gmap_id", "left_anti")
-    merged = kept.unionByName(latest)
+    merged = kept.unionByName(latest.select(*PLACE_COLUMNS))
     return P.build_places(merged, zips, category_map)

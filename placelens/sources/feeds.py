@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelens.functions.json import holds_types, json_object
+from placelens.functions.json import holds_types, json_object, wrong_fields
 from placelens.functions.text import is_blank
 from placelens.schemas import PLACE_FEED_SCHEMA, REVIEW_FEED_SCHEMA
 
@@ -80,10 +80,18 @@ def valid_reviews(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Malformed lines with their file and line number and the reason."""
-    return (parsed.where(~F.col("is_valid"))
-            .select("line_id", "feed", "file_name", "line_no", "landed_at", "line",
-                    F.when(F.col("is_blank"), "blank").otherwise("malformed").alias("reason")))
+    """Malformed lines with what is needed to mend them and land them again:
+    ``line_id, feed, file_name, line_no, reason, fields, line``.
+
+    ``reason``: 'blank', 'not_object' (anything but one whole JSON object) or
+    'wrong_type'; then ``fields`` names the fields at fault, else it is empty."""
+    found = json_object(F.col("line"))
+    by_feed = [F.when(F.col("feed") == feed, wrong_fields(found, schema)) for feed, schema in FEED_SCHEMAS.items()]
+    reason = F.when(F.col("is_blank"), "blank").when(found.isNull(), "not_object").otherwise("wrong_type")
+    fields = F.when(reason == "wrong_type", F.coalesce(*by_feed))
+    return parsed.where(~F.col("is_valid")).select(
+        "line_id", "feed", "file_name", "line_no", reason.alias("reason"),
+        F.coalesce(fields, F.array().cast("array<string>")).alias("fields"), "line")
 
 
 def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:

@@ -42,9 +42,9 @@ def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataF
         rows = valid_reviews(parsed)
         if rows.isEmpty():
             return
-        months = upsert.merge_reviews(spark, root, rows, scorer)
+        parts = upsert.merge_reviews(spark, root, rows, scorer)
         if business is not None:
-            upsert.refresh_stats(spark, root, business, months)
+            upsert.refresh_stats(spark, root, business, parts)
     return handle
 
 

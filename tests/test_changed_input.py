@@ -49,19 +49,24 @@ def test_a_time_out_of_range_is_rejected(spark):
     assert [r.reasons for r in quality.rejected_reviews(routed).collect()] == [["time_range"]]
 
 
-def test_a_broken_table_is_not_published(spark, tmp_path):
-    path, key = f"{tmp_path}/customer", "customer_id"
-    gold._checked_write(spark.createDataFrame([("a",)], "customer_id string"), path, key, {})
-    for rows in ([("b",), ("b",)], [(None,)]):
+def test_no_table_is_published_if_one_is_broken(spark, tmp_path):
+    def publish(business, customer):
+        gold.publish_tables([gold.GoldTable(f"{tmp_path}/business", spark.createDataFrame(business, "business_id string"), "business_id"),
+                             gold.GoldTable(f"{tmp_path}/customer", spark.createDataFrame(customer, "customer_id string"), "customer_id")])
+    publish([("x",)], [("a",)])
+    for customer in ([("b",), ("b",)], [(None,)]):
         with pytest.raises(gold.TableRuleError):
-            gold._checked_write(spark.createDataFrame(rows, "customer_id string"), path, key, {})
-    assert read_table(spark, path).first().customer_id == "a"
+            publish([("y",)], customer)
+    assert read_table(spark, f"{tmp_path}/customer").first().customer_id == "a"
+    assert read_table(spark, f"{tmp_path}/business").first().business_id == "x"
 
 
 @pytest.mark.parametrize("feed, line, valid", [
     ("review", '{"name":"x","rating":5,"pics":[1]}', True),
     ("review", '{"name":7}', False), ("review", '{"name":{}}', False), ("review", '{"rating":"5"}', False),
     ("review", "{'name':'x'}", False), ("review", '{"name":"x"} x', False), ("review", '{"name":"x"}{"a":1}', False),
+    ("review", '{"name":"x"},"b":2', False), ("review", '{"name":"x"},{"a":1}', False), ("review", '{"name":"x"},0]', False),
+    ("review", '{"rating":99999999999}', False),
     ("review", '{"resp":{"time":1,"text":null}}', True), ("review", '{"resp":{"time":"1"}}', False),
     ("place", '{"category":["a",null],"latitude":1,"MISC":{"a b":["x"]},"hours":[["Monday","9AM"]]}', True),
     ("place", '{"category":[1,2]}', False), ("place", '{"latitude":"NaN"}', False), ("place", '{"MISC":{"a":"x"}}', False)])

@@ -45,8 +45,20 @@ def test_feed_validity(spark):
     parsed = FD.parse_feed_lines(_lines(spark, LINES))
     # The number of valid rows does not depend on the columns read later.
     assert FD.valid_reviews(parsed).select("user_id").count() == FD.valid_reviews(parsed).count() == 2
-    q = {r["line_id"]: r["reason"] for r in FD.quarantine(parsed).collect()}
-    assert q[5] == "blank" and q[4] == "malformed"
+    found = {r.line_id: (r.reason, r.fields) for r in FD.quarantine(parsed).collect()}
+    assert found == {2: ("wrong_type", ["rating"]), 3: ("wrong_type", ["rating"]), 4: ("not_object", []), 5: ("blank", []),
+                     7: ("wrong_type", ["hours"]), 8: ("wrong_type", ["MISC"])}
+
+
+def test_read_feed_keeps_valid_lines(spark, tmp_path):
+    from placelens.sources.tables import write_report
+    # Made-up place lines; the second has another member after the object.
+    lines = ['{"gmap_id":"a","MISC":{"Offers":["Takeout"]}}', '{"gmap_id":"b","time":1},"b":2', "", '{"gmap_id":"c","num_of_reviews":"3"}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{tmp_path}/places")
+    rows = FD.read_feed(spark, f"{tmp_path}/places", "place").collect()
+    assert [(r.gmap_id, r.misc) for r in rows] == [("a", {"Offers": ["Takeout"]})]
+    write_report(spark.createDataFrame([(1, "x")], "n int, s string"), f"{tmp_path}/report")
+    assert [tuple(r) for r in spark.read.json(f"{tmp_path}/report").collect()] == [(1, "x")]
 
 
 def test_landing_laws(spark):
@@ -113,8 +125,8 @@ def test_rollups_after_a_merge_equal_a_rebuild(spark):
         ("u5", "E", 1609459200000, 4, "good", "unknown", None),
     ], REVIEW_DDL)
     business, scorer = spark.createDataFrame([("g1",), ("g2",)], "business_id string"), RatingScorer()
-    UP.init_review_state(spark, base, root, scorer)
-    UP.refresh_stats(spark, root, business, read_table(spark, f"{root}/review").select("year", "month").distinct())
+    UP.init_review_state(spark, base, root, scorer, buckets=3)
+    UP.refresh_stats(spark, root, business)
     assert read_table(spark, f"{root}/stats_yearly").count() == 3
     for _ in range(2):
         UP.refresh_stats(spark, root, business, UP.merge_reviews(spark, root, new, scorer))
