@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.config import source_key, work_dir
+from placelens.operators import nearby as N
 from placelens.operators import places as P
 from placelens.operators import profiling as PR
 from placelens.operators import quality as Q
+from placelens.operators import recommend as RC
 from placelens.operators import reviews as R
 from placelens.operators import rollups as U
 from placelens.operators import search as S
 from placelens.operators import taxonomy as TX
 from placelens.operators import textmodel as TM
+from placelens.operators import words as W
 from placelens.operators import sentiment as SE
 from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate_labels,
                                            lexicon_scores, score_reviews)
@@ -38,7 +41,7 @@ from placelens.schemas import FOREIGN_KEYS
 from placelens.sources import feeds as FD
 from placelens.sources import landing as LD
 from placelens.sources.mapping import read_mapping, write_mapping_document
-from placelens.sources.tables import read_table, write_table
+from placelens.sources.tables import read_table, write_report, write_table
 
 # Parameters of the sample calls of parameterised views.
 SAMPLE_FIELD = "food_dining"
@@ -47,6 +50,8 @@ SAMPLE_CATEGORY_TEXT = "shop"
 SAMPLE_NAME_QUERY = "shop"
 SAMPLE_TAGS = ["Takeout"]
 SAMPLE_LANDING_BYTES = 256 * 1024
+# Recommendations are judged by the first visits after this day.
+REPORT_DATE = "2020-12-31"
 
 
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -291,7 +296,13 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return U.latency_percentiles(layers.accepted, layers.business)
+    return U.latency_percentiles(layers.rated_rows, layers.business)
+
+
+def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that most set good and bad reviews apart, per category group."""
+    layers = Layers(spark, data_dir)
+    return W.review_words(layers.gold_rows, layers.category)
 
 
 # --- quality ------------------------------------------------------------------
@@ -546,6 +557,31 @@ def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.known(S.recent_reviews(layers.rated_rows, 2))
 
 
+def nearby_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest open businesses around every business."""
+    return N.nearby_businesses(Layers(spark, data_dir).business)
+
+
+def reviewer_recommendations(spark: SparkSession, data_dir: str, k: int = 10, as_of: str | None = None) -> DataFrame:
+    """The ``k`` businesses each reviewer is most likely to visit next, learned
+    from all gold reviews, or those up to the date ``as_of``.
+
+    The model is saved.  A report beside it tells how a model of the reviews up
+    to REPORT_DATE foresees later first visits, and how random choice does."""
+    layers = Layers(spark, data_dir)
+    out = _out(spark, data_dir, "reviewer_recommendations")
+    visits = layers.gold_rows.select("customer_id", "business_id", "date").checkpoint()
+    business = layers.business.select("business_id", "is_permanently_closed").checkpoint()
+
+    earlier = RC.train(visits.where(F.col("date") <= REPORT_DATE))
+    rates = RC.hit_rates(earlier, RC.recommend(earlier, business, k), business, visits.where(F.col("date") > REPORT_DATE), k)
+    write_report(rates, os.path.join(out, "hit_rates"))
+
+    recommender = RC.train(visits if as_of is None else visits.where(F.col("date") <= as_of))
+    recommender.save(out)
+    return RC.recommend(recommender, business, k)
+
+
 def county_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.county_facet(Layers(spark, data_dir).business)
 
@@ -591,4 +627,4 @@ def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, businesses, active dates and mean rating per reviewer and
     year, over gold reviews."""
-    return U.reviewer_activity(Layers(spark, data_dir).accepted)
+    return U.reviewer_activity(Layers(spark, data_dir).gold_rows)
