@@ -6,6 +6,7 @@ and documents with benchmark questions, mask secrets, and encode the rest.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,42 @@ from placelens.llm.storage import keep
 from placelens.llm.toxicity import drop_toxic, train_on_folder
 
 
+def small_batches(stage):
+    """Python workers hold a batch of rows several times over while they work
+    on it, so the stages send them small ones."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+    return run
+
+
+@small_batches
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the folder's labels, accepts."""
     return drop_toxic(docs, train_on_folder(spark, sf_dir))
 
 
+@small_batches
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     return drop_near_duplicates(docs)
 
 
+@small_batches
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no question of the folder's benchmark."""
     return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@small_batches
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked and lengths counted anew."""
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
+@small_batches
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document.  Executors still hold what earlier stages
     needed, so the tokenizer remembers less than it might."""
