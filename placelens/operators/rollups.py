@@ -174,18 +174,25 @@ def distinct_reviewers(review: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("customer_id", rsd).alias("distinct_reviewers")))
 
 
-def latency_percentiles(review: DataFrame, business: DataFrame, accuracy: int = 10000) -> DataFrame:
+def latency_sketches(review: DataFrame, size: int = 2000) -> DataFrame:
+    """A quantile sketch of the reply latencies of each business and year, with
+    the number of ``replies``.  Sketches merge, so any coarser view adds them up
+    instead of reading reviews again.  Groups of up to ``size`` replies are exact;
+    beyond that, ranks are off by some 0.25% of the group."""
+    replied = _ensure_calendar(review).where(F.col("response_latency_hrs").isNotNull())
+    return replied.groupBy("business_id", "year").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.kll_sketch_agg_double(F.col("response_latency_hrs").cast("double"), size).alias("latencies"))
+
+
+def latency_percentiles(review: DataFrame, business: DataFrame, size: int = 2000) -> DataFrame:
     """Approximate median and 90th percentile of reply latency per county
-    and year (rank error at most 1 / accuracy of each group)."""
-    r = _ensure_calendar(review).where(F.col("response_latency_hrs").isNotNull())
-    lat = F.col("response_latency_hrs").cast("double")
-    joined = r.select("business_id", "year", lat.alias("lat")).join(
-        business.select("business_id", "county"), "business_id")
-    q = F.percentile_approx("lat", [0.5, 0.9], accuracy)
-    return (joined.groupBy("county", "year")
-            .agg(F.count(F.lit(1)).alias("replies"), q.alias("q"))
-            .select("county", "year", "replies",
-                    F.col("q")[0].alias("p50_hrs"), F.col("q")[1].alias("p90_hrs")))
+    and year, merged from ``latency_sketches``."""
+    located = latency_sketches(review, size).join(business.select("business_id", "county"), "business_id")
+    merged = located.groupBy("county", "year").agg(
+        F.sum("replies").alias("replies"), F.kll_merge_agg_double("latencies", size).alias("latencies"))
+    at = lambda rank: F.kll_sketch_get_quantile_double("latencies", F.lit(rank))
+    return merged.select("county", "year", "replies", at(0.5).alias("p50_hrs"), at(0.9).alias("p90_hrs"))
 
 
 def rollup_violations(monthly: DataFrame, yearly: DataFrame, total: DataFrame) -> DataFrame:

@@ -103,5 +103,30 @@ def test_approximate_rollups_are_close(spark, sf001):
     joined = approx.join(exact, ["business_id", "year"]).collect()
     within = sum(1 for r in joined if abs(r["distinct_reviewers"] - r["n"]) <= 0.1 * r["n"])
     assert within >= 0.95 * len(joined)
-    pct = U.latency_percentiles(layers.accepted, layers.business).collect()
-    assert all(r["p50_hrs"] <= r["p90_hrs"] for r in pct)
+
+
+def test_latency_percentiles_keep_their_rank(spark):
+    """Skewed latencies of many businesses in two counties, one of them unnamed."""
+    rows = spark.range(60_000).selectExpr(
+        "concat('b', if(id % 3 = 0, 0, id % 50)) AS business_id", "timestamp_seconds(1500000000 + id * 1000) AS time",
+        "if(id % 11 = 0, NULL, pow(pmod(hash(id), 1000) / 100.0, 3) - 5) AS response_latency_hrs")
+    business = spark.range(50).selectExpr("concat('b', id) AS business_id", "if(id % 2 = 0, 'Kings', NULL) AS county")
+    exact = {}
+    for r in U.with_calendar(rows).join(business, "business_id").where("response_latency_hrs IS NOT NULL").collect():
+        exact.setdefault((r.county, r.year), []).append(r.response_latency_hrs)
+    got = U.latency_percentiles(rows, business)
+    assert got.limit(0).count() == 0 and U.latency_percentiles(rows.limit(0), business).count() == 0
+    found = {(r.county, r.year): r for r in got.collect()}
+    assert found.keys() == exact.keys()
+    for key, values in exact.items():
+        r, n = found[key], len(values)
+        assert r.replies == n
+        for share, value in ((0.5, r.p50_hrs), (0.9, r.p90_hrs)):
+            below, up_to = sum(v < value for v in values), sum(v <= value for v in values)
+            assert value in values and below - 0.01 * n - 1 <= share * n <= up_to + 0.01 * n + 1
+
+
+def test_reviews_meet_no_join_before_their_latencies_are_summed(spark, sf0001):
+    plan = jobs.approx_latency_percentiles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("kll_sketch_agg_double", 1)
+    assert "Join" in above and "Join" not in below.split("Relation")[0]
