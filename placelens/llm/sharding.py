@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from placelens.llm.storage import keep
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024
-_STEP = 6
+#: Bits looked at beyond those that shards of equal size would need.
+_STEP = 3
+#: Depths summed from the same prefixes.
+_TOGETHER = 4
 
 
 def _prefix(bits: F.Column, depth: F.Column) -> F.Column:
@@ -24,17 +27,31 @@ def _prefix(bits: F.Column, depth: F.Column) -> F.Column:
     return F.when(depth == 0, F.lit(0).cast("long")).otherwise(F.call_function("shiftrightunsigned", bits, (64 - depth).cast("int")))
 
 
+def _summed(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(
+        F.sum("bytes").alias("bytes"), F.sum("n_rows").alias("n_rows"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _shorter(prefix: str, bits: F.Column) -> F.Column:
+    return F.call_function("shiftrightunsigned", F.col(prefix), bits)
+
+
 def _directory(rows: DataFrame, low: int, high: int, max_bytes: int) -> DataFrame:
     """All prefixes of ``low`` to ``high`` bits with their sizes; ``fits``
-    also where a single hash cannot be split."""
-    cells = rows.groupBy(_prefix(F.col("bits"), F.lit(high)).alias("cell")).agg(
-        F.sum("bytes").alias("bytes"), F.count("*").alias("n_rows"), F.min("bits").alias("first"), F.max("bits").alias("last"))
-    depth = F.explode(F.sequence(F.lit(low), F.lit(high))).alias("depth")
-    above = cells.select("*", depth).withColumn("prefix", F.when(F.col("depth") == 0, F.lit(0).cast("long")).otherwise(
-        F.call_function("shiftrightunsigned", F.col("cell"), F.lit(high) - F.col("depth"))))
-    return above.groupBy("depth", "prefix").agg(
-        F.sum("bytes").alias("bytes"), F.sum("n_rows").alias("n_rows"), F.min("first").alias("first"), F.max("last").alias("last")
-    ).withColumn("fits", (F.col("bytes") <= max_bytes) | (F.col("first") == F.col("last")))
+    also where a single hash cannot be split.  A few depths at a time are
+    summed from the longest prefixes among them, never from the rows."""
+    cells = keep(_summed(rows.select(
+        _prefix(F.col("bits"), F.lit(high)).alias("prefix"), "bytes", F.lit(1).alias("n_rows"), F.col("bits").alias("first"), F.col("bits").alias("last")), "prefix"))
+    levels = None
+    while True:
+        top = max(low, high - _TOGETHER + 1)
+        shorter = cells.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(high - top)))).withColumn("prefix", _shorter("prefix", F.col("cut")))
+        level = _summed(shorter, "cut", "prefix").withColumn("depth", F.lit(high) - F.col("cut")).drop("cut")
+        levels = level if levels is None else levels.unionByName(level)
+        if top == low:
+            return levels.withColumn("fits", (F.col("bytes") <= max_bytes) | (F.col("first") == F.col("last")))
+        cells = _summed(cells.withColumn("prefix", _shorter("prefix", F.lit(high - top + 1))), "prefix")
+        high = top - 1
 
 
 def shard_directory(rows: DataFrame, max_bytes: int) -> DataFrame:
@@ -45,7 +62,7 @@ def shard_directory(rows: DataFrame, max_bytes: int) -> DataFrame:
     while True:
         level = keep(_directory(rows, low, high, max_bytes))
         split = level.where("NOT fits").select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("parent"))
-        parent = F.call_function("shiftright", F.col("prefix"), F.lit(1)).alias("parent")
+        parent = _shorter("prefix", F.lit(1)).alias("parent")
         below = level.where("fits").withColumn("parent", parent).join(split, ["depth", "parent"], "left_semi")
         found = below.unionByName(level.where("fits AND depth = 0").withColumn("parent", parent)).drop("parent")
         shards = found if shards is None else shards.unionByName(found)
