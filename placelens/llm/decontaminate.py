@@ -196,6 +196,9 @@ def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark question."""
+    """Keep the documents that hold no benchmark question.
+
+    Rows that share a ``doc_id`` go together when one of them holds a question.
+    Rows without an id cannot be told apart, so they stay, as do NULL and empty texts."""
     leaks = benchmark_leaks(documents, benchmark).select("doc_id").distinct()
     return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)

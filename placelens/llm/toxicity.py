@@ -154,5 +154,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: Model) -> DataFrame:
-    """Keep documents that score below one half."""
+    """Keep documents that score below one half.
+
+    NULL and empty texts score as texts without n-grams do.  Each row is judged
+    by its own text, whatever its id; a column named ``_toxicity`` is not kept."""
     return toxicity_scores(documents, model, into="_toxicity").where(F.col("_toxicity") < 0.5).drop("_toxicity")
