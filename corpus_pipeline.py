@@ -1,6 +1,10 @@
 """Prepare a document corpus for training: drop toxic documents, near copies
 and documents with benchmark questions, mask secrets, and encode the rest.
 
+NULL and empty texts are never copies or leaks, and get no tokens.  Rows without an id are
+judged by their text, except that they are not searched for benchmark questions.
+An empty table stays empty; extra columns are carried up to the last stage.
+
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
