@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.config import source_key, work_dir
+from placelens.operators import history as H
 from placelens.operators import nearby as N
+from placelens.operators import opening as O
 from placelens.operators import places as P
 from placelens.operators import profiling as PR
 from placelens.operators import quality as Q
@@ -195,6 +197,16 @@ def place_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, os.path.join(out, "business"))
 
 
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the versions of every place over all landings."""
+    layers = Layers(spark, data_dir)
+    path = os.path.join(_out(spark, data_dir, "place_history"), "place_history")
+    parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "place"))
+    states = H.place_states(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"), layers.raw("category_map"))
+    write_table(H.place_history(states), path, sort_within=["business_id", "version"])
+    return read_table(spark, path)
+
+
 def gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All gold tables of the two feeds, brought up to date with the landed
     lines; returns the refreshed rollups of all grains."""
@@ -598,6 +610,11 @@ def weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.weekly_hours(Layers(spark, data_dir).business)
 
 
+def open_businesses(spark: SparkSession, data_dir: str, weekday: str = "Friday", time: str = "18:30") -> DataFrame:
+    """Businesses open at a moment of the week, and for how long."""
+    return O.open_businesses(Layers(spark, data_dir).business, weekday, time)
+
+
 def listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.listing_columns(Layers(spark, data_dir).business)
 

@@ -1,11 +1,5 @@
 -- The place feed after a key's latest valid line replaced its rows: places.
-landed_places AS (
-    SELECT line_id, landed_at, json_transform(line, '{"gmap_id":"VARCHAR","name":"VARCHAR","description":"VARCHAR",
-        "address":"VARCHAR","city":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE","category":["VARCHAR"],
-        "avg_rating":"DOUBLE","num_of_reviews":"INTEGER","price":"VARCHAR","hours":[["VARCHAR"]],
-        "MISC":"MAP(VARCHAR, VARCHAR[])","state":"VARCHAR","url":"VARCHAR"}') AS p
-    FROM validity WHERE feed = 'place' AND is_valid
-), latest AS (
+{{landed_places}}, latest AS (
     SELECT * FROM (
         SELECT p.gmap_id AS gmap_id, p.name AS name, p.description AS description, p.address AS address,
                p.city AS city, p.latitude AS latitude, p.longitude AS longitude, p.category AS category,
