@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placelens.functions.json import json_object
 from placelens.functions.ranking import with_position
-from placelens.functions.text import CLOSED_MARKER, extract_city, strip_ws
-from placelens.sources.feeds import parse_feed_lines
+from placelens.functions.sizing import broadcast_if_small
+from placelens.functions.text import CLOSED_MARKER, extract_city, is_blank, strip_ws
+from placelens.sources.feeds import FEED_SCHEMAS, parse_feed_lines
 
 
 def one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
@@ -158,3 +160,54 @@ def late_reviews(lines: DataFrame) -> DataFrame:
     return (late.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
             .agg(F.count(F.lit(1)).alias("late_reviews"), F.count_distinct("gmap_id").alias("businesses"),
                  F.max(delay).cast("long").alias("max_delay_days")))
+
+
+def _is_empty(value: Column, dtype: T.DataType) -> Column:
+    """Text without anything but white space, or a list or object that holds nothing."""
+    if isinstance(dtype, T.StringType):
+        return is_blank(value)
+    if isinstance(dtype, T.ArrayType):
+        return F.size(value) == 0
+    if isinstance(dtype, T.MapType):
+        return ~F.exists(F.map_values(value), lambda v: v.isNotNull())
+    if isinstance(dtype, T.StructType):
+        return F.coalesce(*[value[f.name].cast("string") for f in dtype.fields]).isNull()
+    return F.lit(False)
+
+
+def _digest(value: Column, dtype: T.DataType) -> Column:
+    """Equal for equal values: numbers by value, objects in any order of members."""
+    if isinstance(dtype, T.MapType):
+        value = F.array_sort(F.map_entries(F.map_filter(value, lambda _, v: v.isNotNull())))
+    elif isinstance(dtype, T.DoubleType):
+        value = value + F.lit(0.0)  # -0.0 becomes 0.0
+    return F.unhex(F.md5(F.to_json(F.struct(value.alias("value")))))
+
+
+def feed_profile(lines: DataFrame) -> DataFrame:
+    """(feed, field, valid_lines, missing, empty, distinct_values) for each declared
+    field of both feeds, over the valid lines.  Of a file that landed more than
+    once, only the last landing counts.
+
+    Values leave their task as digests and already counted, so neither long texts
+    nor a value that most lines share are a burden."""
+    last = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    parsed = parse_feed_lines(lines.join(broadcast_if_small(last), ["file_name", "landed_at"], "left_semi")).where("is_valid")
+
+    def fields(feed: str) -> Column:
+        found = []
+        for f in FEED_SCHEMAS[feed].fields:
+            value = F.col(feed)[f.name]
+            state = F.when(value.isNull(), "missing").when(_is_empty(value, f.dataType), "empty").otherwise("filled")
+            found.append(F.struct(F.lit(f.name).alias("field"), state.alias("state"),
+                                  F.when(state == "filled", _digest(value, f.dataType)).alias("value")))
+        return F.when(F.col("feed") == feed, F.array(*found))
+
+    each = parsed.select("feed", F.inline(F.coalesce(*[fields(feed) for feed in FEED_SCHEMAS])))
+    values = each.groupBy("feed", "field", "state", "value").agg(F.count(F.lit(1)).alias("lines"))
+    having = lambda state: F.sum(F.when(F.col("state") == state, F.col("lines")).otherwise(0))
+    measures = {"valid_lines": F.sum("lines"), "missing": having("missing"), "empty": having("empty"), "distinct_values": F.count("value")}
+    counted = values.groupBy("feed", "field").agg(*[m.alias(name) for name, m in measures.items()])
+    declared = lines.sparkSession.createDataFrame([(feed, f.name) for feed, schema in FEED_SCHEMAS.items() for f in schema.fields], "feed string, field string")
+    return declared.join(F.broadcast(counted), ["feed", "field"], "left").select(
+        "feed", "field", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in measures])

@@ -31,6 +31,7 @@ from placelens.operators import rollups as U
 from placelens.operators import search as S
 from placelens.operators import taxonomy as TX
 from placelens.operators import textmodel as TM
+from placelens.operators import textsearch as TS
 from placelens.operators import words as W
 from placelens.operators import sentiment as SE
 from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate_labels,
@@ -52,6 +53,7 @@ SAMPLE_CATEGORY_TEXT = "shop"
 SAMPLE_NAME_QUERY = "shop"
 SAMPLE_TAGS = ["Takeout"]
 SAMPLE_LANDING_BYTES = 256 * 1024
+SAMPLE_REVIEW_QUERIES = ["friendly staff", "great coffee", "long wait"]
 # Recommendations are judged by the first visits after this day.
 REPORT_DATE = "2020-12-31"
 
@@ -226,6 +228,14 @@ def nested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.nested_keys(Layers(spark, data_dir).raw("feed_lines"))
 
 
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every field of the landed feeds, saved as a JSON report."""
+    path = os.path.join(_out(spark, data_dir, "feed_profile"), "report")
+    profile = PR.feed_profile(Layers(spark, data_dir).raw("feed_lines"))
+    write_report(profile, path)
+    return spark.read.schema(profile.schema).json(path)
+
+
 def irregular_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.irregular_hours(Layers(spark, data_dir).raw("feed_lines"))
 
@@ -569,6 +579,14 @@ def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.known(S.recent_reviews(layers.rated_rows, 2))
 
 
+def review_search(spark: SparkSession, data_dir: str, queries: list[str] = SAMPLE_REVIEW_QUERIES, k: int = 20) -> DataFrame:
+    """Index the words of all reviews and search the index."""
+    layers = Layers(spark, data_dir)
+    index = os.path.join(_out(spark, data_dir, "review_search"), "index")
+    TS.write_index(layers.known(TS.word_counts(layers.rated_rows)), index)
+    return TS.search_reviews(spark, index, queries, k)
+
+
 def nearby_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest open businesses around every business."""
     return N.nearby_businesses(Layers(spark, data_dir).business)
