@@ -14,6 +14,7 @@ partitions with the same rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
-def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataFrame | None = None):
-    """The ``foreachBatch`` function: quarantine, merge, refresh rollups."""
+def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataFrame | None = None,
+                         after_merge: Callable[[DataFrame], None] | None = None):
+    """The ``foreachBatch`` function: quarantine, merge, refresh rollups, then
+    call ``after_merge`` with the partitions of the review table that changed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("feed") == "review").select(*[f.name for f in LANDING_SCHEMA.fields])
         parsed = parse_feed_lines(lines)
@@ -45,11 +48,14 @@ def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataF
         parts = upsert.merge_reviews(spark, root, rows, scorer)
         if business is not None:
             upsert.refresh_stats(spark, root, business, parts)
+        if after_merge is not None:
+            after_merge(parts)
     return handle
 
 
 def ingest_reviews(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, scorer,
-                   business: DataFrame | None = None, files_per_batch: int = 1):
+                   business: DataFrame | None = None, files_per_batch: int = 1,
+                   after_merge: Callable[[DataFrame], None] | None = None):
     """Run the review ingestion over everything landed under
     ``landing_dir`` (Parquet files of landed lines) and stop; a later call
     picks up only files that landed since.  Returns the finished query."""
@@ -58,7 +64,7 @@ def ingest_reviews(spark: SparkSession, landing_dir: str, root: str, checkpoint:
               .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
     query = (stream.writeStream
-             .foreachBatch(review_batch_handler(spark, root, scorer, business))
+             .foreachBatch(review_batch_handler(spark, root, scorer, business, after_merge))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
