@@ -36,6 +36,7 @@ from placelens.operators import words as W
 from placelens.operators import sentiment as SE
 from placelens.operators.sentiment import (LexiconScorer, RatingScorer, evaluate_labels,
                                            lexicon_scores, score_reviews)
+from placelens.plans import erase as E
 from placelens.plans import gold as G
 from placelens.plans import increment as I
 from placelens.plans import upsert as UP
@@ -220,6 +221,19 @@ def gold_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.read_rollups(spark, root)
 
 
+def erase_customers(spark: SparkSession, data_dir: str, customer_ids: list[str] | None = None) -> DataFrame:
+    """Build the gold tables and erase the given reviewers; by default the five
+    with the most reviews."""
+    layers = Layers(spark, data_dir)
+    root = _out(spark, data_dir, "erase_customers")
+    if customer_ids is None:
+        busiest = layers.reviews.where("user_id <> ''").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(5)
+        customer_ids = [row.user_id for row in busiest.collect()]
+    lookups = layers.raw("zip_codes"), layers.raw("category_map")
+    I.create_gold(spark, root, layers.places, layers.reviews, *lookups, layers.scorer)
+    return E.erase_customers(spark, root, customer_ids, layers.reviews, layers.raw("feed_lines"), os.path.join(root, "raw"), *lookups)
+
+
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.late_reviews(Layers(spark, data_dir).raw("feed_lines"))
 

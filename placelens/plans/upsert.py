@@ -36,6 +36,8 @@ from placelens.sources.tables import read_table, write_report, write_table
 
 PART_KEYS = ["year", "month", "bucket"]
 BUCKET_ROWS = 2_000_000
+#: How Spark names the folder of a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_parts(df: DataFrame, buckets: int, business: str = "business_id", time: str | Column = "time") -> DataFrame:
@@ -108,8 +110,8 @@ def _write_reviews(spark: SparkSession, survivors: DataFrame, root: str, scorer,
         if scored is not None:
             silver = silver.unionByName(scored.join(fresh.select("review_id"), "review_id", "left_anti").select(*SILVER_REVIEW_COLUMNS))
         silver = staging.stage(with_parts(silver, bucket_count(spark, root)), "review-silver")
-        write_table(silver, os.path.join(root, "review"), partition_by=PART_KEYS, sort_within=["business_id", "time"], replace=replace)
-        write_table(staged.select(*REVIEW_COLUMNS, *PART_KEYS), os.path.join(root, "review_state"), partition_by=PART_KEYS, replace=replace)
+        write_parts(silver, os.path.join(root, "review"), replace, ["business_id", "time"])
+        write_parts(staged.select(*REVIEW_COLUMNS, *PART_KEYS), os.path.join(root, "review_state"), replace)
     finally:
         staging.clear()
 
@@ -145,15 +147,23 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, os.path.join(root, "review")).select(*SILVER_REVIEW_COLUMNS)
 
 
+def write_parts(df: DataFrame, path: str, replace: bool, sort_within: list[str] | None = None) -> None:
+    """Write a table in partitions: all of it, or those that ``df`` has rows for.
+    A table without rows gets one empty partition, so that it can be read."""
+    write_table(df, path, partition_by=PART_KEYS, sort_within=sort_within, replace=replace)
+    if replace and df.isEmpty():
+        write_table(df.drop(*PART_KEYS), os.path.join(path, *(f"{key}=0" for key in PART_KEYS)))
+
+
 def replace_parts(spark: SparkSession, df: DataFrame, path: str, parts: DataFrame | None, sort_within: list[str] | None = None) -> None:
     """Write the given partitions of a table, whose new rows are ``df``, or all
     of it.  A partition that has lost its last row becomes empty."""
     whole = parts is None or not table_exists(spark, path)
-    write_table(df, path, partition_by=PART_KEYS, sort_within=sort_within, replace=whole)
+    write_parts(df, path, whole, sort_within)
     if whole:
         return
-    for row in parts.where("year IS NOT NULL").join(df.select(*PART_KEYS).distinct(), PART_KEYS, "left_anti").collect():
-        folder = os.path.join(path, *(f"{key}={row[key]}" for key in PART_KEYS))
+    for row in parts.select(*PART_KEYS).subtract(df.select(*PART_KEYS)).collect():
+        folder = os.path.join(path, *(f"{key}={NO_VALUE if row[key] is None else row[key]}" for key in PART_KEYS))
         if table_exists(spark, folder):
             write_table(df.drop(*PART_KEYS).limit(0), folder)
 
