@@ -8,6 +8,9 @@ whole globe.  The first width is taken from the data, so that no cube holds many
 places, and only remote places need many rounds.
 
 Places at one spot search once, and only the first few of them can be neighbours.
+
+All joins are merge joins.  Spark expects checkpointed rows to be as few as a share
+of the files they came from, and would gather millions of them for a broadcast.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def nearby_businesses(business: DataFrame, k: int = 5) -> DataFrame:
         there = open_spots.select(_cube(level).alias("cube"), *[F.col(c).alias(f"to_{c}") for c in spot], "ids")
         visits = asking.withColumn("step", F.explode(around)).withColumn("cube", _cube(level, (F.col("step.x"), F.col("step.y"), F.col("step.z"))))
         km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("to_latitude"), F.col("to_longitude"))
-        close = visits.join(there, "cube").select(*spot, km.alias("km"), F.explode("ids").alias("nearby_id"))
+        close = visits.join(there.hint("merge"), "cube").select(*spot, km.alias("km"), F.explode("ids").alias("nearby_id"))
         if level:
             # The straight way through the earth is one cube's width at most.
             close = close.where(F.col("km") <= 2 * EARTH_KM * math.asin(2.0 ** -level) * (1 - 1e-9))
@@ -81,9 +84,9 @@ def nearby_businesses(business: DataFrame, k: int = 5) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("km", "nearby_id"))).alias("near")).checkpoint()
         done = best.where(F.size("near") == k + 1) if level else best
         found = done if found is None else found.unionByName(done)
-        asking = asking.join(done, spot, "left_anti").checkpoint()
+        asking = asking.join(done.hint("merge"), spot, "left_anti").checkpoint()
         if asking.isEmpty():
             break
     others = F.slice(F.filter("near", lambda x: x["nearby_id"] != F.col("business_id")), 1, k)
-    return rows.join(found, spot).select("business_id", F.posexplode(others)).select(
+    return rows.join(found.hint("merge"), spot).select("business_id", F.posexplode(others)).select(
         "business_id", (F.col("pos") + 1).cast("int").alias("rank"), "col.nearby_id", F.col("col.km").alias("distance_km"))

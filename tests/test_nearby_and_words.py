@@ -43,6 +43,13 @@ def test_nearest_equal_all_distances(spark, monkeypatch, crowd):
         assert all(abs(found[key][i + 1][1] - d) < 1e-6 for i, (d, _) in enumerate(expected))
 
 
+def test_places_are_never_gathered_for_a_broadcast(spark, tmp_path):
+    table = spark.createDataFrame(spots(), "business_id string, latitude double, longitude double, is_permanently_closed boolean")
+    table.write.parquet(str(tmp_path / "business"))
+    near = nearby.nearby_businesses(spark.read.parquet(str(tmp_path / "business")))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_businesses(spark):
     ddl = "business_id string, latitude double, longitude double, is_permanently_closed boolean"
     two = spark.createDataFrame([("a", 0.0, 0.0, True), ("b", 0.0, 180.0, False)], ddl)
