@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -9,6 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once for each row however often
+    it is used; Spark would compute a column anew in each place."""
+    return F.transform(F.array(value), lambda found: use(found))[0]
+
+
 def json_object(line: Column) -> Column:
     """The line as a variant if it is exactly one JSON object, else NULL.
 
@@ -16,9 +23,12 @@ def json_object(line: Column) -> Column:
     object and inside a list: only a single value fits both."""
     in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')))
     in_list = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
-    whole = (F.try_variant_get(in_object, "$.end", "int") == 0) & (F.size(F.try_variant_get(in_list, "$", "array<variant>")) == 2)
-    found = F.try_variant_get(in_object, "$.line", "variant")
-    return F.when(whole & F.schema_of_variant(found).startswith("OBJECT"), found)
+
+    def whole(read: Column) -> Column:
+        single = (F.try_variant_get(read, "$.end", "int") == 0) & (F.size(F.try_variant_get(in_list, "$", "array<variant>")) == 2)
+        return once(F.try_variant_get(read, "$.line", "variant"), lambda found: F.when(
+            single & F.schema_of_variant(found).startswith("OBJECT"), found))
+    return once(in_object, whole)
 
 
 def _kinds(dtype: T.DataType) -> str:
@@ -33,17 +43,19 @@ def _kinds(dtype: T.DataType) -> str:
 
 
 def _holds(value: Column, dtype: T.DataType) -> Column:
-    kind = F.schema_of_variant(value)
+    return once(value, lambda found: once(F.schema_of_variant(found), lambda kind: found.isNull() | (kind == "VOID") | _is_right(found, kind, dtype)))
+
+
+def _is_right(value: Column, kind: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
-        right = kind.startswith("OBJECT") & holds_types(value, dtype)
-    elif isinstance(dtype, T.MapType):
+        return kind.startswith("OBJECT") & holds_types(value, dtype)
+    if isinstance(dtype, T.MapType):
         entries = F.map_values(F.try_variant_get(value, "$", "map<string,variant>"))
-        right = kind.startswith("OBJECT") & F.forall(entries, lambda v: v.isNull() | _holds(v, dtype.valueType))
-    else:
-        right = kind.rlike(f"^({_kinds(dtype)})$")
-        if isinstance(dtype, T.IntegerType):
-            right = right & F.try_variant_get(value, "$", "int").isNotNull()
-    return value.isNull() | (kind == "VOID") | right
+        return kind.startswith("OBJECT") & F.forall(entries, lambda v: v.isNull() | _holds(v, dtype.valueType))
+    right = kind.rlike(f"^({_kinds(dtype)})$")
+    if isinstance(dtype, T.IntegerType):
+        right = right & F.try_variant_get(value, "$", "int").isNotNull()
+    return right
 
 
 def _fields(value: Column, schema: T.StructType) -> list[tuple[str, Column]]:
@@ -53,9 +65,9 @@ def _fields(value: Column, schema: T.StructType) -> list[tuple[str, Column]]:
 
 def holds_types(value: Column, schema: T.StructType) -> Column:
     """Every declared field that the object has is of its declared type."""
-    return reduce(Column.__and__, (right for _, right in _fields(value, schema)))
+    return once(value, lambda found: reduce(Column.__and__, (right for _, right in _fields(found, schema))))
 
 
 def wrong_fields(value: Column, schema: T.StructType) -> Column:
     """Sorted names of the declared fields whose value is not of their type."""
-    return F.array_sort(F.array_compact(F.array(*[F.when(~right, F.lit(name)) for name, right in _fields(value, schema)])))
+    return once(value, lambda found: F.array_sort(F.array_compact(F.array(*[F.when(~right, F.lit(name)) for name, right in _fields(found, schema)]))))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelens.functions.json import holds_types, json_object, wrong_fields
+from placelens.functions.json import holds_types, json_object, once, wrong_fields
 from placelens.functions.text import is_blank
 from placelens.schemas import PLACE_FEED_SCHEMA, REVIEW_FEED_SCHEMA
 
@@ -37,8 +37,8 @@ def parse_json(line: Column, feed: str) -> Column:
 def line_is_valid(line: Column, parsed: Column, feed: str) -> Column:
     """The typed read alone would take a number for text, or text after the
     object, so the types in the line itself are checked too."""
-    found = json_object(line)
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & found.isNotNull() & holds_types(found, FEED_SCHEMAS[feed])
+    holds = once(json_object(line), lambda found: found.isNotNull() & holds_types(found, FEED_SCHEMAS[feed]))
+    return once(parsed, lambda read: read.isNotNull() & read[CORRUPT].isNull()) & holds
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:

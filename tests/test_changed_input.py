@@ -89,3 +89,11 @@ def test_backslash_in_a_name_search(spark):
 def test_sections_without_values_stay_in_the_catalog(spark):
     places = spark.createDataFrame([({"Offers": [" "], "Service": ["Takeout"]},)], "misc map<string,array<string>>")
     assert {r.section: r.value_count for r in profiling.attribute_catalog(places).collect()} == {"Offers": 0, "Service": 1}
+
+
+def test_a_line_is_parsed_once_for_each_check(spark):
+    # A made-up line; what counts is how often the plan reads it.
+    lines = spark.createDataFrame([(1, "review", "a", 1, None, '{"rating": 5}')],
+                                  "line_id long, feed string, file_name string, line_no long, landed_at timestamp, line string")
+    plan = feed_validity(lines)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("parse_json") <= 4
