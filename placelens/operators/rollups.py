@@ -166,12 +166,14 @@ def price_stats(review: DataFrame, levels: DataFrame) -> DataFrame:
     return finish(merge_partials(located, keys), keys).select(*keys, "total_reviews", "avg_sentiment")
 
 
-def distinct_reviewers(review: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct reviewers per business and year (HyperLogLog++,
-    relative standard error ``rsd``)."""
-    r = _ensure_calendar(review)
-    return (r.groupBy("business_id", "year")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("distinct_reviewers")))
+def distinct_reviewers(review: DataFrame) -> DataFrame:
+    """Distinct reviewers per business and year.
+
+    Each reviewer is first kept once, then counted.  This is exact, and smaller than
+    sketches, which take kilobytes for every business and year, however quiet."""
+    keys = ["business_id", "year"]
+    return (_ensure_calendar(review).select(*keys, "customer_id").distinct()
+            .groupBy(*keys).agg(F.count("customer_id").alias("distinct_reviewers")))
 
 
 def latency_sketches(review: DataFrame, size: int = 2000) -> DataFrame:

@@ -327,7 +327,7 @@ def price_level_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return layers.known(U.distinct_reviewers(layers.rated))
+    return layers.known(U.distinct_reviewers(layers.rated_rows))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,9 @@ def test_reviews_meet_no_join_before_their_latencies_are_summed(spark, sf0001):
     plan = jobs.approx_latency_percentiles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("kll_sketch_agg_double", 1)
     assert "Join" in above and "Join" not in below.split("Relation")[0]
+
+
+def test_every_reviewer_of_a_busy_business_is_counted(spark):
+    # Made-up reviewers, each with two reviews in one year.
+    rows = spark.range(10_000).selectExpr("'busy' AS business_id", "concat('c', id % 5000) AS customer_id", "timestamp'2020-03-01 10:00:00' AS time")
+    assert [tuple(r) for r in U.distinct_reviewers(rows).collect()] == [("busy", 2020, 5000)]
