@@ -34,6 +34,19 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
+#: Merges that a backlog of landed files is taken in with, at most.
+MOST_BATCHES = 8
+
+
+def batch_files(landed: int, least: int = 1) -> int:
+    """How many files a batch should hold to take in ``landed`` files.
+
+    Reviews of one file fall in almost every month, so each merge rewrites most of
+    the table.  With batches of a fixed size, the work would grow with the square
+    of the backlog."""
+    return max(least, -(-landed // MOST_BATCHES))
+
+
 def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataFrame | None = None,
                          after_merge: Callable[[DataFrame], None] | None = None):
     """The ``foreachBatch`` function: quarantine, merge, refresh rollups, then

@@ -4,9 +4,11 @@ import datetime
 import json
 import random
 
+import pytest
+
 from placelens.operators.bursts import burst_pieces, bursts
 from placelens.streaming.alerts import watch_reviews
-from placelens.streaming.ingest import LANDING_SCHEMA
+from placelens.streaming.ingest import LANDING_SCHEMA, batch_files
 
 DAY = datetime.timedelta(days=1)
 START = datetime.datetime(2021, 1, 1)
@@ -57,3 +59,8 @@ def test_alerts_follow_late_and_corrected_reviews(spark, tmp_path):
     assert land(3, first) == [(day(20), day(60), 5)]                           # landed again
     assert land(4, [("e", 37, 5, "late, but mended")]) == []                   # the better rating ends it
     assert watch_reviews(spark, landing, root, checkpoint).count() == 0
+
+
+@pytest.mark.parametrize("landed, files", [(0, 3), (20, 3), (25, 4), (2400, 300)])
+def test_a_long_backlog_takes_no_more_merges_than_a_short_one(landed, files):
+    assert batch_files(landed, least=3) == files
