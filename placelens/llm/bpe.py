@@ -284,7 +284,11 @@ def encode_texts(df: DataFrame, text: str = "text", into: str = "encoded", ranks
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document encoded and decoded again: number of tokens and digests."""
+    """Every document encoded and decoded again: number of tokens and digests.
+
+    A Python worker holds the texts and ids of a batch several times over, so it
+    gets small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     coded = encode_texts(documents)
     return coded.select("doc_id", "encoded.n_tokens", "encoded.ids_sha256", "encoded.decoded_sha256")
