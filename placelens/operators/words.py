@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placelens.functions.sizing import broadcast_if_small
 from placelens.operators.rollups import group_flags
+from placelens.schemas import GROUP_FLAGS
 
 
 def review_words(review: DataFrame, category: DataFrame, k: int = 20) -> DataFrame:
@@ -15,19 +16,22 @@ def review_words(review: DataFrame, category: DataFrame, k: int = 20) -> DataFra
     most exceeds that of bad ones (1 or 2), for side 'praise', and the reverse
     for 'complaint'.
 
-    Words are runs of letters in lower case and count once a review.  Reviews are
-    counted per business and word before they meet the groups, and partial
-    counts leave every task, so a word that all reviews hold is no burden."""
+    Words are runs of letters in lower case and count once a review.  Reviews take
+    the flags of their business along, and each word is counted for all groups at
+    once.  So a task remembers no more than the vocabulary, however many reviews it
+    reads, and a word that all reviews hold is no burden."""
     good = F.col("rating") >= 4
     rated = review.where((F.col("rating") != 3) & (F.coalesce("text", F.lit("")) != "")).select("business_id", good.alias("good"), "text")
     kinds = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
-    sums = [F.sum("good").alias("good"), F.sum("bad").alias("bad")]
     groups = group_flags(category)
     totals = rated.groupBy("business_id").agg(*kinds).join(groups, "business_id").groupBy("group_flag").agg(
         F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")).where("all_good > 0 AND all_bad > 0")
     words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
-    counted = rated.select("business_id", "good", F.explode(words).alias("word")).groupBy("business_id", "word").agg(*kinds)
-    by_group = counted.join(groups, "business_id").groupBy("group_flag", "word").agg(*sums).join(broadcast_if_small(totals), "group_flag")
+    flagged = rated.join(category.select("business_id", *GROUP_FLAGS), "business_id").select("good", *GROUP_FLAGS, F.explode(words).alias("word"))
+    counted = flagged.groupBy("word").agg(*[F.struct(
+        F.lit(flag).alias("group_flag"), F.count_if(F.col(flag) & F.col("good")).alias("good"), F.count_if(F.col(flag) & ~F.col("good")).alias("bad")).alias(flag)
+        for flag in GROUP_FLAGS])
+    by_group = counted.select("word", F.inline(F.array(*GROUP_FLAGS))).where("good + bad > 0").join(broadcast_if_small(totals), "group_flag")
 
     # good / all_good - bad / all_bad in whole numbers, rounded half up to 6 places.
     wide = lambda c: F.col(c).cast("decimal(19,0)")

@@ -77,3 +77,14 @@ def test_words_equal_plain_counts(spark):
             expected |= {(group, side, i + 1, w, count[True][w], count[False][w], -gap) for i, (gap, w) in enumerate(best)}
     table = spark.createDataFrame([(b, s, t) for b, s, t in reviews if s != 0], "business_id string, rating int, text string")
     assert {tuple(x) for x in words.review_words(table, category, 3).collect()} == expected
+
+
+def test_words_are_counted_without_their_business(spark):
+    """A task that counts words per business would hold almost every word of its reviews."""
+    table = spark.createDataFrame([("a", 5, "good food"), ("a", 1, "bad food")], "business_id string, rating int, text string")
+    category = spark.createDataFrame([("a", *[True] * len(GROUP_FLAGS))], ", ".join(["business_id string", *(f"{flag} boolean" for flag in GROUP_FLAGS)]))
+    found = words.review_words(table, category)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("word#" in k for k in keys) and not any("word#" in k and "business_id#" in k for k in keys)
+    assert {(r.side, r.word) for r in found.collect()} == {("praise", "good"), ("complaint", "bad")}
