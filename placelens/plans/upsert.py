@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,9 +121,15 @@ def in_parts(parts: DataFrame) -> Column:
     by_month: dict[tuple[int | None, int | None], list[int]] = {}
     for year, month, bucket in parts.select(*PART_KEYS).distinct().collect():
         by_month.setdefault((year, month), []).append(bucket)
-    year, month, bucket = map(F.col, PART_KEYS)
-    conditions = [(year.isNull() if y is None else (year == y) & (month == m)) & bucket.isin(found) for (y, m), found in by_month.items()]
-    return reduce(Column.__or__, conditions, F.lit(False))
+    # Months of a year that share their buckets go into one condition: a change
+    # often touches almost every month, and each condition costs planning time.
+    alike: dict[tuple[int | None, tuple[int, ...]], list[int | None]] = {}
+    for (year, month), buckets in by_month.items():
+        alike.setdefault((year, tuple(sorted(buckets))), []).append(month)
+    listed = lambda values: ", ".join(map(str, values))
+    conditions = [("year IS NULL" if year is None else f"year = {year} AND month IN ({listed(months)})") + f" AND bucket IN ({listed(buckets)})"
+                  for (year, buckets), months in alike.items()]
+    return F.expr(" OR ".join(f"({c})" for c in conditions) or "false")
 
 
 def merge_reviews(spark: SparkSession, root: str, new_rows: DataFrame, scorer) -> DataFrame:

@@ -221,3 +221,13 @@ def test_mapping_document_round_trip(spark):
     with open(os.path.join(old, "m.json"), "w", encoding="utf-8") as f:
         json.dump({"details": [{"category": "A", "group": "G"}, {"category": " ", "group": "G"}]}, f, indent=2)
     assert [tuple(r) for r in read_mapping(spark, old).collect()] == [("A", "G", None)]
+
+
+def test_partitions_of_a_year_share_a_condition(spark):
+    months = [(year, month, 0) for year in (2019, 2020) for month in range(1, 13)] + [(2021, 5, 1), (None, None, 0)]
+    parts = spark.createDataFrame(months, "year int, month int, bucket int")
+    others = spark.createDataFrame([(2021, 5, 0), (2021, 4, 1), (None, None, 1), (2018, 1, 0)], parts.schema)
+    condition = UP.in_parts(parts)
+    assert {tuple(r) for r in parts.unionByName(others).where(condition).collect()} == set(months)
+    assert str(condition).count("year") == 4
+    assert parts.where(UP.in_parts(parts.limit(0))).count() == 0
