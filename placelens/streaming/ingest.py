@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelens.plans import upsert
-from placelens.sources.feeds import parse_feed_lines, quarantine, valid_reviews
+from placelens.sources.feeds import quarantine, valid_reviews
 from placelens.sources.tables import write_table
 
 LANDING_SCHEMA = T.StructType([
@@ -53,12 +53,16 @@ def review_batch_handler(spark: SparkSession, root: str, scorer, business: DataF
     call ``after_merge`` with the partitions of the review table that changed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("feed") == "review").select(*[f.name for f in LANDING_SCHEMA.fields])
-        parsed = parse_feed_lines(lines)
-        write_table(quarantine(parsed), os.path.join(root, "quarantine", f"batch={batch_id}"))
-        rows = valid_reviews(parsed)
-        if rows.isEmpty():
-            return
-        parts = upsert.merge_reviews(spark, root, rows, scorer)
+        staging = upsert.Staging(spark)
+        try:
+            parsed = staging.parse(lines)
+            write_table(quarantine(parsed), os.path.join(root, "quarantine", f"batch={batch_id}"))
+            rows = valid_reviews(parsed)
+            if rows.isEmpty():
+                return
+            parts = upsert.merge_reviews(spark, root, rows, scorer)
+        finally:
+            staging.clear()
         if business is not None:
             upsert.refresh_stats(spark, root, business, parts)
         if after_merge is not None:

@@ -231,3 +231,16 @@ def test_partitions_of_a_year_share_a_condition(spark):
     assert {tuple(r) for r in parts.unionByName(others).where(condition).collect()} == set(months)
     assert str(condition).count("year") == 4
     assert parts.where(UP.in_parts(parts.limit(0))).count() == 0
+
+
+def test_landed_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "review", "f", 1, None, '{"user_id": 7}'), (2, "review", "f", 2, None, " ")],
+                                  "line_id long, feed string, file_name string, line_no long, landed_at timestamp, line string")
+    staging = UP.Staging(spark)
+    try:
+        parsed = staging.parse(lines)
+        assert parsed.columns == FD.parse_feed_lines(lines).columns and parsed.count() == 2
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert "parquet" in plan and "json" not in plan
+    finally:
+        staging.clear()

@@ -101,3 +101,12 @@ def test_a_merge_reads_and_scores_only_what_it_touches(spark, tmp_path):
     after = untouched()
     assert len({os.path.dirname(f) for f in set(before) ^ set(after) if "year=" in f}) == 1
     assert upsert.read_silver(spark, str(tmp_path)).count() == 41
+
+
+def test_a_year_of_reviews_is_one_partition(spark, tmp_path):
+    _, reviews = frames(spark, [], [review(f"u{i}", "p", JAN + i * (FEB - JAN), 3) for i in range(10)])
+    upsert.init_review_state(spark, reviews, str(tmp_path), RatingScorer())
+    for name in ("review", "review_state"):
+        assert [f for f in os.listdir(f"{tmp_path}/{name}") if "=" in f] == ["year=2021"]
+        assert [f for f in os.listdir(f"{tmp_path}/{name}/year=2021") if "=" in f] == ["bucket=0"]
+    assert upsert.read_silver(spark, str(tmp_path)).count() == 10
