@@ -196,12 +196,16 @@ def place_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     category flags and the malformed lines."""
     layers = Layers(spark, data_dir)
     out = _out(spark, data_dir, "place_upsert")
-    parsed = FD.parse_feed_lines(layers.raw("feed_lines").where(F.col("feed") == "place"))
-    _quarantine(parsed, out)
-    business, category = UP.upsert_places(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"),
-                                          layers.raw("category_map"))
-    write_table(business, os.path.join(out, "business"), sort_within=["business_id"])
-    write_table(category, os.path.join(out, "category"))
+    staging = UP.Staging(spark)
+    try:
+        parsed = staging.parse(layers.raw("feed_lines").where(F.col("feed") == "place"))
+        _quarantine(parsed, out)
+        business, category = UP.upsert_places(layers.places, FD.valid_places(parsed), layers.raw("zip_codes"),
+                                              layers.raw("category_map"))
+        write_table(business, os.path.join(out, "business"), sort_within=["business_id"])
+        write_table(category, os.path.join(out, "category"))
+    finally:
+        staging.clear()
     return read_table(spark, os.path.join(out, "business"))
 
 
