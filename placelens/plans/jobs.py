@@ -667,7 +667,9 @@ def top_by_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return S.top_by_sentiment(layers.stats_monthly, layers.stats_total, 10, 1)
+    # Both boards rest on these sums; without a checkpoint all reviews would be scored twice.
+    monthly, _, total = U.stats_from_monthly_partials(layers.monthly_partials.checkpoint())
+    return S.top_by_sentiment(monthly, total, 10, 1)
 
 
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,7 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_leaderboards_share_the_scored_reviews(spark, sf0001):
+    assert "Relation" not in optimized(jobs.top_by_sentiment(spark, sf0001))
