@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     # Split a skewed join partition (a place holding a large share of all
     # reviews) even when the aggregate above it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles larger functions; a stage that needs one would crawl.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a key is still one; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.compression.codec": "snappy",

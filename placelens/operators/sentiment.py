@@ -87,6 +87,10 @@ def confidence_to_score(df: DataFrame, class_col: str = "predicted_class",
             .withColumn("sentiment_label", label_sentiment(F.col("sentiment_score"))))
 
 
+def _in_capitals(word: Column) -> Column:
+    return (word == F.upper(word)) & (word != F.lower(word))
+
+
 class RatingScorer:
     """Scores every row by its star rating, with or without text."""
 
@@ -106,35 +110,30 @@ class LexiconScorer:
         self.alpha = alpha
 
     def _lookup(self) -> DataFrame:
+        """The lexicon by lower-case token, valences in units of 1e-8."""
         lex = (self.lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull())
                .groupBy(F.lower("token").alias("token"))
-               .agg(F.max(F.col("valence").cast(_DEC)).alias("valence")))
+               .agg((F.max(F.col("valence").cast(_DEC)) * UNITS).cast("long").alias("valence")))
         return broadcast_if_small(lex)
 
     @staticmethod
     def _word_hits(rows: DataFrame, id_col: str, text_col: str, lookup: DataFrame) -> DataFrame:
         """One row per lexicon word of each text, with its valence and the
         context the rules need: the three preceding words (array shifts,
-        no per-word lambdas), all-caps emphasis and the place of 'but'."""
-        def caps(x):
-            return (x == F.upper(x)) & (x != F.lower(x))
-
-        words = rows.select(
-            F.col(id_col).alias("_id"),
-            F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(_WORD), 0).alias("_w"))
-        words = (words.withColumn("_n", F.size("_w"))
-                 .withColumn("_lw", F.transform("_w", F.lower))
-                 .withColumn("_capdiff", F.exists("_w", caps) & F.exists("_w", lambda x: ~caps(x)))
-                 .withColumn("_but", F.array_position("_lw", "but").cast("int")))
-        for k in (1, 2, 3):
-            pad = F.array_repeat(F.lit(None).cast("string"), k)
-            words = words.withColumn(f"_p{k}", F.concat(pad, F.slice("_lw", 1, F.greatest(F.col("_n") - k, F.lit(0)))))
-        zipped = F.arrays_zip("_w", "_lw", "_p1", "_p2", "_p3")
-        exploded = words.select("_id", "_capdiff", "_but", F.posexplode(zipped).alias("_pos", "z"))
-        flat = exploded.select("_id", "_capdiff", "_but", (F.col("_pos") + 1).alias("pos"),
-                               F.col("z._w").alias("word"), F.col("z._lw").alias("token"),
-                               F.col("z._p1").alias("p1"), F.col("z._p2").alias("p2"), F.col("z._p3").alias("p3"))
-        return flat.join(lookup, "token")
+        no per-word lambdas), whether all words are in capitals and the place
+        of 'but'.  Most words are not in the lexicon, so whatever can wait is
+        left until after the join."""
+        text = F.coalesce(F.col(text_col), F.lit(""))
+        words = rows.select(F.col(id_col).alias("_id"), F.contains(F.lower(text), F.lit("but")).alias("_has_but"),
+                            F.regexp_extract_all(text, F.lit(_WORD), 0).alias("_w"))
+        but = F.when(F.col("_has_but"), F.array_position(F.transform("_w", F.lower), "but").cast("int")).otherwise(F.lit(0))
+        shifted = [F.concat(F.array_repeat(F.lit(None).cast("string"), k),
+                            F.slice("_w", 1, F.greatest(F.size("_w") - k, F.lit(0)))).alias(f"_p{k}") for k in (1, 2, 3)]
+        words = words.select("_id", "_w", *shifted, but.alias("_but"), F.exists("_w", lambda x: ~_in_capitals(x)).alias("_mixed"))
+        exploded = words.select("_id", "_mixed", "_but", F.posexplode(F.arrays_zip("_w", "_p1", "_p2", "_p3")).alias("_pos", "z"))
+        hits = exploded.withColumn("token", F.lower("z._w")).join(lookup, "token")
+        return hits.select("_id", "_mixed", "_but", (F.col("_pos") + 1).alias("pos"), "valence", F.col("z._w").alias("word"),
+                           *[F.lower(f"z._p{k}").alias(f"p{k}") for k in (1, 2, 3)])
 
     def valence_sums(self, rows: DataFrame, id_col: str = "review_id",
                      text_col: str = "text") -> DataFrame:
@@ -143,7 +142,9 @@ class LexiconScorer:
 
         The rule arithmetic runs on longs in units of 1e-8: every constant
         is a multiple of 1e-5 and the lexicon has one decimal, so each step
-        (including x 0.74, x 0.5 and x 1.5) is an exact integer operation."""
+        (including x 0.74, x 0.5 and x 1.5) is an exact integer operation.
+        Each step is a column of its own and used once by the next: an expression
+        that repeats them grows too large for the JVM to compile."""
         hits = self._word_hits(rows, id_col, text_col, self._lookup())
         negation = F.array(*[F.lit(w) for w in NEGATION_WORDS])
 
@@ -159,20 +160,19 @@ class LexiconScorer:
             return (F.when(w.isin(BOOSTER_WORDS), F.lit(step))
                     .when(w.isin(DAMPENER_WORDS), F.lit(-step)).otherwise(F.lit(0)))
 
-        v = (F.col("valence") * UNITS).cast("long")
-        sign = F.when(v > 0, F.lit(1)).when(v < 0, F.lit(-1)).otherwise(F.lit(0)).cast("long")
-        caps = F.col("_capdiff") & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
-        degree_sum = sum(degree(F.col(f"p{k}"), k) for k in (1, 2, 3)).cast("long")
-        boosted = v + sign * F.when(caps, F.lit(units(CAPS_STEP))).otherwise(F.lit(0)) + sign * degree_sum
+        caps = F.when(F.col("_mixed") & _in_capitals(F.col("word")), F.lit(units(CAPS_STEP))).otherwise(F.lit(0))
+        raised = caps + sum(degree(F.col(f"p{k}"), k) for k in (1, 2, 3))
         negated = is_negation(F.col("p1")) | is_negation(F.col("p2")) | is_negation(F.col("p3"))
-        factor = int(NEGATION_FACTOR * 100)
-        flipped = F.when(negated, boosted * factor / 100).otherwise(boosted).cast("long")
         but_at, pos = F.col("_but"), F.col("pos")
-        adjusted = (F.when((but_at == 0) | (pos == but_at), flipped)
-                    .when(pos < but_at, flipped * int(BEFORE_BUT * 10) / 10)
-                    .otherwise(flipped * int(AFTER_BUT * 10) / 10)).cast("long")
+        weight = (F.when((but_at == 0) | (pos == but_at), F.lit(10))
+                  .when(pos < but_at, F.lit(int(BEFORE_BUT * 10))).otherwise(F.lit(int(AFTER_BUT * 10))))
+        steps = hits.select("_id", "valence", raised.cast("long").alias("_raised"), weight.alias("_weight"),
+                            F.when(negated, F.lit(int(NEGATION_FACTOR * 100))).otherwise(F.lit(100)).alias("_factor"))
+        boosted = F.col("valence") + F.signum("valence").cast("long") * F.col("_raised")
+        flipped = (boosted * F.col("_factor") / 100).cast("long")
+        adjusted = (flipped * F.col("_weight") / 10).cast("long")
         total = F.sum(adjusted).cast("decimal(38,0)") / F.lit(UNITS).cast("decimal(10,0)")
-        return hits.groupBy("_id").agg(total.cast("decimal(28,8)").alias("valence_sum"))
+        return steps.groupBy("_id").agg(total.cast("decimal(28,8)").alias("valence_sum"))
 
     def score(self, rows: DataFrame, id_col: str = "review_id", text_col: str = "text") -> DataFrame:
         sums = self.valence_sums(rows, id_col, text_col).withColumnRenamed("_id", id_col)

@@ -89,3 +89,10 @@ def test_cluster_settings_scale_with_input():
 
 def test_leaderboards_share_the_scored_reviews(spark, sf0001):
     assert "Relation" not in optimized(jobs.top_by_sentiment(spark, sf0001))
+
+
+def test_scoring_repeats_no_step(spark, layers):
+    """Repeated steps make a function that the JVM does not compile."""
+    plan = optimized(layers.scorer.valence_sums(spark.createDataFrame([("1", "not good")], "review_id string, text string")))
+    assert plan.count("translate(") == 3  # one for each preceding word
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
