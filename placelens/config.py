@@ -56,6 +56,21 @@ def apply_session_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+#: Bytes of a table on disk for each shuffle partition.
+PARTITION_BYTES = 4 * 1024 * 1024
+
+
+def fit_shuffles(spark: SparkSession, path: str) -> None:
+    """Let shuffles start with more partitions for a larger table at ``path``, so that a
+    task's share of the rows, and the memory to sort and group it, does not grow with
+    the table.  Adaptive execution merges those that turn out small."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

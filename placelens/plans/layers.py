@@ -8,12 +8,13 @@ reviews at all).
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.config import apply_session_defaults, checkpoint_partitioned, checkpoint_root
+from placelens.config import apply_session_defaults, checkpoint_partitioned, checkpoint_root, fit_shuffles
 from placelens.operators import places as P
 from placelens.operators import quality as Q
 from placelens.operators import reviews as R
@@ -33,6 +34,7 @@ class Layers:
     def __init__(self, spark: SparkSession, data_dir: str, scorer=None, business_id: str | None = None):
         apply_session_defaults(spark)
         checkpoint_root(spark)
+        fit_shuffles(spark, os.path.join(data_dir, "reviews.parquet"))
         self.spark = spark
         self.data_dir = data_dir
         self._scorer = scorer

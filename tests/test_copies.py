@@ -1,5 +1,6 @@
 """Review tables are published and changed without spare copies.  All rows are made up for the tests."""
 
+from placelens import config
 from placelens.operators.sentiment import RatingScorer
 from placelens.plans import gold, upsert
 from placelens.sources.tables import read_table
@@ -17,3 +18,12 @@ def test_reviews_are_routed_without_a_copy(spark, tmp_path, monkeypatch):
     assert [r.business_id for r in read_table(spark, paths["review"]).collect()] == ["a"]
     assert {(r.business_id, *r.reasons) for r in read_table(spark, paths["review_rejects"]).collect()} == {("later", "orphan_business"), ("b", "rating_range")}
     assert staged and not any("text" in columns for columns in staged)
+
+
+def test_shuffles_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(config, "PARTITION_BYTES", 10)
+    (tmp_path / "table").write_bytes(b"x" * 5000)
+    config.fit_shuffles(spark, f"{tmp_path}/table")
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
+    config.fit_shuffles(spark, f"{tmp_path}/none")
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == spark.conf.get("spark.sql.shuffle.partitions")
