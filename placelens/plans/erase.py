@@ -66,12 +66,12 @@ def erase_customers(spark: SparkSession, root: str, customer_ids: list[str | Non
         if UP.table_exists(spark, os.path.join(root, "quarantine")):
             clean = staging.stage(held("quarantine").where(F.size(_named_in("line", ids)) <= 0), "quarantine")
             write_table(clean, os.path.join(root, "quarantine"))
-        silver = staging.stage(held("review").where(touched & ~is_listed("customer_id")), "review")
-        UP.replace_parts(spark, silver, os.path.join(root, "review"), parts, ["business_id", "time"])
+        silver = held("review").where(touched & ~is_listed("customer_id"))
+        UP.replace_parts(spark, silver, os.path.join(root, "review"), parts, ["business_id", "time"], grouped=True)
         no_places = spark.createDataFrame([], "gmap_id string")
         refresh_gold(spark, root, zips, category_map, no_places, parts)
-        state = staging.stage(held("review_state").where(touched & ~is_listed("user_id")), "review-state")
-        UP.replace_parts(spark, state, os.path.join(root, "review_state"), parts)
+        state = held("review_state").where(touched & ~is_listed("user_id"))
+        UP.replace_parts(spark, state, os.path.join(root, "review_state"), parts, grouped=True)
     finally:
         staging.clear()
     return report

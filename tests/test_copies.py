@@ -20,6 +20,14 @@ def test_reviews_are_routed_without_a_copy(spark, tmp_path, monkeypatch):
     assert staged and not any("text" in columns for columns in staged)
 
 
+def test_partitions_are_replaced_by_their_own_rows(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    upsert.write_parts(spark.createDataFrame([(1, 2020, 0), (2, 2020, 0), (3, 2021, 0), (4, 2022, 0)], "id int, year int, bucket int"), path, True)
+    parts = spark.createDataFrame([(2020, 0), (2021, 0)], "year int, bucket int")
+    upsert.replace_parts(spark, read_table(spark, path).where("id = 2"), path, parts, grouped=True)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [2, 4]
+
+
 def test_shuffles_grow_with_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(config, "PARTITION_BYTES", 10)
     (tmp_path / "table").write_bytes(b"x" * 5000)
